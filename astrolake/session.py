@@ -57,3 +57,11 @@ def ship_with_tasks() -> None:
         cloudpickle.register_pickle_by_value(pkg)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared work folder, so
+    later branches read stored rows instead of recomputing them (and a lost executor
+    never forces a recompute from the landed tables)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
