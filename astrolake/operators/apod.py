@@ -50,7 +50,15 @@ def response_entries(responses: DataFrame) -> DataFrame:
 def bronze_entries(responses: DataFrame) -> DataFrame:
     """One bronze record per entry date: the entry of the latest response (by
     ``requested_at``, then ``request_id``), with its ``media_url``."""
-    entries = response_entries(responses)
+    return latest_entries(response_entries(responses))
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Per entry date, the entry of the latest response, with its ``media_url``.
+
+    A grouped ``max_by`` (with a map-side partial step), not a window, so a date listed
+    by many responses never gathers all its copies in one place before reduction.
+    """
     latest = (entries.groupBy("date")
               .agg(F.max_by(F.struct("request_id", "entry"),
                             F.struct("requested_at", "request_id")).alias("_w"))
@@ -92,7 +100,8 @@ def clean(df: DataFrame) -> DataFrame:
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in DEFAULTED})
 
 
-def silver(bronze: DataFrame, manifest: DataFrame, dedup: bool = False) -> DataFrame:
+def silver(bronze: DataFrame, manifest: DataFrame, dedup: bool = False,
+           keep_entry_date: bool = False) -> DataFrame:
     """Entries left-joined to their stored-image manifest rows on the date text.
 
     Two manifest rows for a date give two rows; none gives one row without paths. With
@@ -103,11 +112,12 @@ def silver(bronze: DataFrame, manifest: DataFrame, dedup: bool = False) -> DataF
     meta = manifest.select(F.col("date").alias("_mdate"), "s3_path", "image_url",
                            "stored_at")
     joined = (entry_fields(bronze)
+              .withColumn("entry_date", F.col("date"))
               .join(meta, F.col("date") == F.col("_mdate"), "left")
               .drop("_mdate"))
     cleaned = clean(joined)
     if not dedup:
-        return cleaned.select(*SILVER_COLUMNS)
+        return cleaned.select(*SILVER_COLUMNS, *(["entry_date"] if keep_entry_date else []))
     best = (cleaned.where(F.col("date").isNotNull())
             .groupBy("date")
             .agg(F.min_by(F.struct(*[F.col(c) for c in SILVER_COLUMNS[1:]]),

@@ -84,3 +84,19 @@ def perceptual_hashes(spark: SparkSession, root: str) -> DataFrame:
     """The DCT perceptual hash of every decodable stored image."""
     return (_features(spark, root).where(F.col("reason").isNull())
             .select("path", "image_hash"))
+
+
+def archive_raw_responses(spark: SparkSession, root: str, path: str | None = None
+                          ) -> DataFrame:
+    """Keep every picture response exactly as received, keyed by its requested range.
+
+    The archive is written twice to show that a rerun replaces instead of duplicating.
+    """
+    from astrolake.session import new_work_dir
+    from astrolake.sources import archive
+
+    target = path or new_work_dir(spark, "apod-archive")
+    responses = tables.apod_responses(spark, root)
+    archive.write_archive(responses, target)
+    archive.write_archive(responses, target)
+    return archive.read_archive(spark, target).drop("requested_at")

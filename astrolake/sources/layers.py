@@ -1,32 +1,52 @@
 """Bronze, silver, gold and serving layers: Parquet tables partitioned by date.
 
 Writes replace whole date partitions (dynamic partition overwrite), so rerunning a date
-never adds copies. A run that covers a date range also writes one placeholder row for
-every date of the range; this makes Spark's own overwrite clear a date whose new output
-is empty. Readers drop placeholders, so they are invisible to every job.
+never adds copies. A run over a date range must also clear dates of that range whose new
+output is empty; for each such date that already holds rows, the writer adds one
+placeholder row, so Spark's own overwrite replaces the old partition. Readers drop
+placeholders, so they are invisible to every job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 PLACEHOLDER = "_placeholder"
 
 
-def _with_placeholders(df: DataFrame, date_col: str, start: str | None, end: str | None
-                       ) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _in_range(c, start: str | None, end: str | None):
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c.cast("string") >= F.lit(str(start)))
+    if end is not None:
+        cond = cond & (c.cast("string") <= F.lit(str(end)))
+    return cond
+
+
+def _with_placeholders(df: DataFrame, path: str, date_col: str, start: str | None,
+                       end: str | None) -> DataFrame:
     rows = df.withColumn(PLACEHOLDER, F.lit(False))
-    if start is None or end is None:
-        return rows
     spark = df.sparkSession
+    if start is None or end is None or not _exists(spark, path):
+        return rows
     date_type = dict(df.dtypes)[date_col]
-    days = (spark.range(1)
-            .select(F.explode(F.sequence(F.to_date(F.lit(str(start))),
-                                         F.to_date(F.lit(str(end))))).alias(date_col)))
-    if date_type == "string":
-        days = days.select(F.date_format(date_col, "yyyy-MM-dd").alias(date_col))
-    blanks = days.select(
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        return rows  # the layer was written without rows: nothing stored to clear
+    stored = (existing.select(F.col(date_col).cast(date_type).alias(date_col))
+              .where(_in_range(F.col(date_col), start, end)).distinct())
+    emptied = stored.join(df.select(date_col).distinct(), date_col, "left_anti")
+    blanks = emptied.select(
         *[(F.col(date_col) if c == date_col else F.lit(None).cast(t)).alias(c)
           for c, t in df.dtypes],
         F.lit(True).alias(PLACEHOLDER))
@@ -37,31 +57,32 @@ def write_layer(df: DataFrame, path: str, date_col: str = "date", start: str | N
                 end: str | None = None, mode: str = "replace") -> None:
     """Write ``df`` partitioned by ``date_col``.
 
-    ``mode='replace'`` overwrites only the dates present (and, with ``start`` and ``end``,
-    every date of that range, clearing those without rows); ``mode='append'`` adds files.
-    Rows are rebalanced on the date so each partition gets few, large files.
+    ``mode='replace'`` overwrites the dates present and, given ``start`` and ``end``,
+    clears stored dates of that range that have no new rows; ``mode='append'`` adds
+    files. Rows are rebalanced on the date so each partition gets few, large files.
     """
-    out = _with_placeholders(df, date_col, start, end).hint("rebalance", date_col)
-    writer = out.write.partitionBy(date_col)
-    if mode == "replace":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == "append":
-        writer = writer.mode("append")
-    else:
+    if mode == "append":
+        (df.withColumn(PLACEHOLDER, F.lit(False)).hint("rebalance", date_col)
+         .write.mode("append").partitionBy(date_col).parquet(path))
+        return
+    if mode != "replace":
         raise ValueError(f"unknown write mode {mode!r}")
-    writer.parquet(path)
+    out = _with_placeholders(df, path, date_col, start, end).hint("rebalance", date_col)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(path))
 
 
 def read_layer(spark: SparkSession, path: str, date_col: str = "date",
                start: str | None = None, end: str | None = None) -> DataFrame:
     """Read a layer, optionally for an inclusive date range (pruned to those partitions)."""
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        raise FileNotFoundError(f"no rows stored in layer {path}") from None
     if PLACEHOLDER in df.columns:
         df = df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
-    if start is not None:
-        df = df.where(F.col(date_col) >= F.lit(str(start)).cast(dict(df.dtypes)[date_col]))
-    if end is not None:
-        df = df.where(F.col(date_col) <= F.lit(str(end)).cast(dict(df.dtypes)[date_col]))
+    if start is not None or end is not None:
+        df = df.where(_in_range(F.col(date_col), start, end))
     return df
 
 
