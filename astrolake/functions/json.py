@@ -1,8 +1,9 @@
 """Strict JSON checks on landed text, built on Spark's VARIANT type.
 
 ``try_parse_json`` tolerates text after the first complete value, so an object is only
-accepted when the trimmed text also ends with its closing brace (and an array with its
-closing bracket).
+accepted when the text, trimmed of JSON white space, also starts with an opening brace
+and ends with the closing one (an array: brackets). Checking the brackets is far cheaper
+than asking for the schema of the whole parsed value.
 """
 
 from __future__ import annotations
@@ -15,22 +16,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space allowed around a JSON value.
+JSON_SPACE = " \t\r\n"
+
+
+def _framed(text: Column, first: str, last: str) -> Column:
+    core = F.btrim(text, F.lit(JSON_SPACE))
+    return core.startswith(first) & core.endswith(last)
+
+
+def is_object_text(text: Column | str, parsed: Column) -> Column:
+    """True when ``parsed`` (the text's VARIANT) is exactly one JSON object."""
+    return parsed.isNotNull() & _framed(_col(text), "{", "}")
+
+
 def json_object(text: Column | str) -> Column:
     """The text parsed to VARIANT when it is exactly one JSON object, else NULL."""
     t = _col(text)
     v = F.try_parse_json(t)
-    return F.when(
-        F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(t).endswith("}"), v
-    )
+    return F.when(is_object_text(t, v), v)
 
 
 def json_array(text: Column | str) -> Column:
     """The text parsed to VARIANT when it is exactly one JSON array, else NULL."""
     t = _col(text)
     v = F.try_parse_json(t)
-    return F.when(
-        F.schema_of_variant(v).startswith("ARRAY") & F.rtrim(t).endswith("]"), v
-    )
+    return F.when(v.isNotNull() & _framed(t, "[", "]"), v)
+
+
+def parse_once(df, text: str, out: str):
+    """Adds ``out``: column ``text`` parsed to VARIANT (NULL when it does not parse).
+
+    The parse sits behind a one-element generator, which filters cannot be pushed
+    through, so later predicates and field lookups reuse one parse per row instead of
+    each inlining its own.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(out)))))
 
 
 def json_text(v: Column, path: str) -> Column:
@@ -54,7 +75,7 @@ def object_reason(text: Column | str, id_path: str = "$.id") -> Column:
     obj = json_object(t)
     ident = json_text(obj, id_path)
     return (
-        F.when(t.isNull() | (F.trim(F.regexp_replace(t, r"\s", " ")) == ""), F.lit("empty"))
+        F.when(t.isNull() | (F.btrim(t, F.lit(JSON_SPACE + "\f\u000b")) == ""), F.lit("empty"))
         .when(obj.isNull(), F.lit("malformed"))
         .when(ident.isNull() | (ident == ""), F.lit("no_id"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from astrolake.functions.dates import parse_date
-from astrolake.functions.json import json_object, json_scalar_text, object_reason
+from astrolake.functions.json import is_object_text, json_scalar_text, object_reason, parse_once
 from astrolake.functions.threat import threat_rejection, threat_score
 
 UNKNOWN = "Unknown"
@@ -53,38 +53,40 @@ def quarantine(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def bronze_records(lines: DataFrame) -> DataFrame:
+def bronze_records(lines: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """One record per distinct (feed_date, line) among valid lines.
 
     Copies collapse first (a partial aggregate before the shuffle removes most of them),
     so each distinct text is parsed once. ``copies`` counts the landed rows and
-    ``first_landed_at`` is the earliest landing.
+    ``first_landed_at`` is the earliest landing. With ``keep_parsed`` the parsed object
+    stays in column ``_v`` for the next step.
     """
     distinct = (lines.groupBy("feed_date", "line")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("landed_at").alias("first_landed_at")))
-    obj = json_object("line")
-    return (distinct
-            .withColumn("_obj", obj)
-            .withColumn("asteroid_id", F.try_variant_get(F.col("_obj"), "$.id", "string"))
-            .where(F.col("_obj").isNotNull()
-                   & (F.schema_of_variant(F.try_variant_get(F.col("_obj"), "$.id", "variant"))
-                      == "STRING")
-                   & (F.col("asteroid_id") != ""))
-            .select(parse_date("feed_date").alias("feed_date"), "asteroid_id", "line",
-                    "copies", "first_landed_at"))
+    parsed = parse_once(distinct, "line", "_v")
+    v = F.col("_v")
+    ident = F.try_variant_get(v, "$.id", "variant")
+    valid = (parsed
+             .where(is_object_text(F.col("line"), v)
+                    & (F.schema_of_variant(ident) == "STRING"))
+             .withColumn("asteroid_id", F.try_variant_get(v, "$.id", "string"))
+             .where(F.col("asteroid_id") != ""))
+    return valid.select(parse_date("feed_date").alias("feed_date"), "asteroid_id", "line",
+                        "copies", "first_landed_at", *(["_v"] if keep_parsed else []))
 
 
 def parse_objects(bronze: DataFrame) -> DataFrame:
     """Object-level fields of bronze records, typed, without defaults, plus the raw
     ``approaches`` array (one VARIANT per close approach)."""
-    v = F.try_parse_json(F.col("line"))
+    parsed = bronze if "_v" in bronze.columns else parse_once(bronze, "line", "_v")
+    v = F.col("_v")
 
     def get(path: str, kind: str) -> Column:
         return F.try_variant_get(v, path, kind)
 
     km = "$.estimated_diameter.kilometers"
-    return bronze.select(
+    return parsed.select(
         "feed_date", "asteroid_id", "line", "copies", "first_landed_at",
         get("$.name", "string").alias("asteroid_name"),
         get("$.absolute_magnitude_h", "double").alias("absolute_magnitude_h"),
@@ -144,7 +146,7 @@ def silver_from_lines(lines: DataFrame, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     """Landed lines of the feed dates in ``[start, end]`` to silver approaches."""
     picked = lines.where(in_date_range(F.col("feed_date"), start, end))
-    return silver(approaches(parse_objects(bronze_records(picked))))
+    return silver(approaches(parse_objects(bronze_records(picked, keep_parsed=True))))
 
 
 def gold(silver_rows: DataFrame) -> DataFrame:
