@@ -100,3 +100,97 @@ def archive_raw_responses(spark: SparkSession, root: str, path: str | None = Non
     archive.write_archive(responses, target)
     archive.write_archive(responses, target)
     return archive.read_archive(spark, target).drop("requested_at")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views of their names).
+
+_MARS_LISTINGS = """
+WITH listings AS (
+  SELECT response_id, earth_date, landed_at, unnest(photos) AS p FROM mars_pages
+  WHERE photos IS NOT NULL)
+"""
+
+SILVER_MARS_SQL = _MARS_LISTINGS + """
+SELECT TRY_CAST(TRY_STRPTIME(l.earth_date, '%Y-%m-%d') AS DATE) AS date,
+       TRY_CAST(l.p.id AS INT) AS photo_id, TRY_CAST(l.p.sol AS INT) AS sol,
+       TRY_CAST(l.p.camera.id AS INT) AS camera_id,
+       trim(l.p.camera.full_name, ' ') AS camera_full_name, l.p.img_src AS img_src,
+       trim(l.p.rover.name, ' ') AS rover_name, l.p.rover.status AS rover_status, m.s3_path
+FROM listings l LEFT JOIN mars_manifest m ON l.p.id = m.id
+"""
+
+MARS_DUPLICATE_PHOTOS_SQL = _MARS_LISTINGS + """
+, listed AS (
+  SELECT p.id AS photo_id, CAST(count(DISTINCT earth_date) AS BIGINT) AS dates,
+         CAST(count(*) AS BIGINT) AS listings
+  FROM listings WHERE p.id IS NOT NULL GROUP BY p.id),
+stored AS (SELECT id AS photo_id, CAST(count(*) AS BIGINT) AS manifest_rows FROM mars_manifest GROUP BY id)
+SELECT l.photo_id, l.dates, l.listings, coalesce(s.manifest_rows, 0) AS manifest_rows
+FROM listed l LEFT JOIN stored s USING (photo_id)
+WHERE l.dates > 1 OR l.listings > 1 OR coalesce(s.manifest_rows, 0) > 1
+"""
+
+MARS_REQUEST_DAYS_SQL = """
+WITH per_day AS (
+  SELECT CAST(earth_date AS DATE) AS day, CAST(count(*) AS BIGINT) AS pages,
+         CAST(sum(coalesce(len(photos), 0)) AS BIGINT) AS photos
+  FROM mars_pages GROUP BY 1),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM per_day)
+SELECT CAST(d.day AS DATE) AS day, coalesce(p.pages, 0) AS pages, coalesce(p.photos, 0) AS photos
+FROM days d LEFT JOIN per_day p ON CAST(d.day AS DATE) = p.day
+"""
+
+_URL_PARTS = """
+  regexp_extract({url}, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1)
+"""
+
+BRONZE_MARS_SQL = _MARS_LISTINGS + """
+, latest AS (
+  SELECT earth_date, p.id AS photo_id, arg_max(p.img_src, (landed_at, response_id)) AS img_src
+  FROM listings WHERE p.id IS NOT NULL GROUP BY earth_date, p.id),
+parts AS (
+  SELECT *, CASE WHEN img_src IS NULL THEN NULL ELSE string_split(""" + _URL_PARTS.format(url="img_src") + """, '.')[-1] END AS extension
+  FROM latest)
+SELECT earth_date, photo_id, img_src, extension,
+       CASE WHEN extension IN ('jpg', 'jpeg') THEN 'image/jpeg' WHEN extension = 'png' THEN 'image/png'
+            WHEN extension = 'gif' THEN 'image/gif' ELSE 'application/octet-stream' END AS content_type,
+       'mars/date=' || earth_date || '/image/image_' || CAST(photo_id AS VARCHAR) || '.'
+         || CASE WHEN regexp_full_match(coalesce(extension, ''), '[A-Za-z0-9]+') THEN extension ELSE 'bin' END AS object_key
+FROM parts
+"""
+
+_APOD_ENTRIES = """
+WITH ok AS (
+  SELECT request_id, requested_at, body FROM apod_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+elems AS (SELECT request_id, requested_at, unnest(json_extract(body, '$[*]')) AS e FROM ok),
+entries AS (
+  SELECT request_id, requested_at, json_extract_string(e, '$.date') AS date, e
+  FROM elems
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.date') = 'VARCHAR'
+    AND json_extract_string(e, '$.date') <> '')
+"""
+
+BRONZE_APOD_SQL = _APOD_ENTRIES + """
+, latest AS (
+  SELECT date, arg_max(request_id, (requested_at, request_id)) AS request_id,
+         arg_max(e, (requested_at, request_id)) AS e
+  FROM entries GROUP BY date)
+SELECT date, request_id, CAST(e AS VARCHAR) AS entry,
+       CASE WHEN json_extract_string(e, '$.media_type') = 'image' THEN json_extract_string(e, '$.url')
+            WHEN json_extract_string(e, '$.media_type') = 'video' THEN json_extract_string(e, '$.thumbnail_url')
+       END AS media_url
+FROM latest
+"""
+
+SILVER_APOD_SQL = _APOD_ENTRIES + """
+, latest AS (SELECT date, arg_max(e, (requested_at, request_id)) AS e FROM entries GROUP BY date)
+SELECT TRY_CAST(TRY_STRPTIME(l.date, '%Y-%m-%d') AS DATE) AS date,
+       coalesce(trim(json_extract_string(l.e, '$.title'), ' '), 'Unknown') AS title,
+       coalesce(trim(json_extract_string(l.e, '$.copyright'), ' '), 'Unknown') AS copyright,
+       coalesce(trim(json_extract_string(l.e, '$.explanation'), ' '), 'Unknown') AS explanation,
+       coalesce(json_extract_string(l.e, '$.media_type'), 'Unknown') AS media_type,
+       m.image_url, m.s3_path
+FROM latest l LEFT JOIN apod_manifest m ON l.date = m.date
+"""
