@@ -179,3 +179,25 @@ def backfill_range(spark: SparkSession, root: str, start: str | None = None,
             F.lit(feed).alias("source"), "date", "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+LAYER_TABLES = {
+    ("bronze", "neo"), ("bronze", "apod"), ("bronze", "mars"), ("silver", "neo"),
+    ("silver", "apod"), ("silver", "mars"), ("gold", "neo"), ("gold", "apod"), ("gold", "mars"),
+    ("serving", "neo"), ("serving", "apod"), ("serving", "mars"), ("quarantine", "neo"),
+}
+
+
+def register_layer_tables(spark: SparkSession, root: str, database: str = "astrolake"
+                          ) -> DataFrame:
+    """Build the lake over the landed span, then register every feed and layer as a
+    catalog table with an inferred, merged schema and its date partitions."""
+    from astrolake.sources.catalog import register_layers
+
+    start, end = landed_span(spark, root)
+    lake = Lake(new_work_dir(spark, "lake"))
+    daily_run(spark, root, start, end, lake.root)
+    layers = {f"{layer}_{feed}": lake.path(layer, feed) for layer, feed in sorted(LAYER_TABLES)
+              if _exists(spark, lake.path(layer, feed))}
+    layers["image_pool"] = lake.path("pool")
+    return register_layers(spark, layers, database)

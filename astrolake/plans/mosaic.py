@@ -56,3 +56,12 @@ def mosaic_layout(spark: SparkSession, root: str) -> DataFrame:
 def tile_at_point(spark: SparkSession, root: str) -> DataFrame:
     """The cell under canvas probe points, for hover and click lookups."""
     return mosaic.probe_points(_requests(spark, root))
+
+
+def render_mosaic(spark: SparkSession, root: str) -> DataFrame:
+    """Each mosaic as a PNG raster: cells painted with their scaled tile image, or with
+    the tile's average colour when the image is missing or undecodable."""
+    from astrolake.operators import render
+
+    tiles = mosaic.mosaic_tiles(_requests(spark, root), mosaic_tile_pool(spark, root))
+    return render.render(tiles, tables.image_files(spark, root))
