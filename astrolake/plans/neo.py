@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import asteroids, calendar, neo
+from astrolake.session import new_work_dir
 from astrolake.sources import tables
+from astrolake.sources.layers import write_text_lines
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +83,15 @@ def neo_preview(spark: SparkSession, root: str) -> DataFrame:
     return asteroids.preview(silver_neo(spark, root))
 
 
-def export_neo_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Silver approaches as JSON lines with every field written out."""
-    return neo.json_lines(silver_neo(spark, root))
+def export_neo_json_lines(spark: SparkSession, root: str, path: str | None = None
+                          ) -> DataFrame:
+    """Silver approaches exported as newline-delimited JSON files, one folder per date,
+    with every field written out; returns the lines as stored."""
+    target = path or new_work_dir(spark, "neo-json-lines")
+    silver = silver_neo(spark, root)
+    write_text_lines(neo.json_lines(silver).withColumn("date", F.get_json_object("line", "$.date")),
+                     target, "line", "date")
+    return spark.read.text(target).select(F.col("value").alias("line"))
 
 
 def schema_drift_neo(spark: SparkSession, root: str) -> DataFrame:
@@ -91,10 +99,27 @@ def schema_drift_neo(spark: SparkSession, root: str) -> DataFrame:
     return neo.schema_drift(bronze_neo(spark, root))
 
 
-def asteroid_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current record per asteroid, merged from all bronze records."""
-    state = asteroids.catalog_state(bronze_neo(spark, root))
-    return asteroids.catalog_view(state)
+def asteroid_catalog_upsert(spark: SparkSession, root: str, path: str | None = None
+                            ) -> DataFrame:
+    """One current record per asteroid, kept in a stored catalog table.
+
+    Bronze records are applied run by run (one run per year of feed dates here); each
+    run upserts its records into the stored catalog by asteroid id and writes the next
+    version of the table.
+    """
+    target = path or new_work_dir(spark, "asteroid-catalog")
+    bronze = bronze_neo(spark, root)
+    span = tables.neo_lines(spark, root).agg(F.min("feed_date"), F.max("feed_date")).first()
+    if span[0] is None:
+        return asteroids.catalog_view(asteroids.catalog_state(bronze))
+    stored = None
+    for version, year in enumerate(range(int(span[0][:4]), int(span[1][:4]) + 1)):
+        records = bronze.where(F.year("feed_date") == year)
+        incoming = asteroids.catalog_state(records)
+        merged = incoming if stored is None else asteroids.merge_catalog_state(stored, incoming)
+        merged.write.mode("overwrite").parquet(f"{target}/v{version}")
+        stored = spark.read.parquet(f"{target}/v{version}")
+    return asteroids.catalog_view(stored)
 
 
 def neo_request_chunks(spark: SparkSession, root: str) -> DataFrame:

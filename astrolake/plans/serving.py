@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from astrolake.operators import apod, gold, images, mars, neo, reports, serving
-from astrolake.session import materialize
+from astrolake.session import materialize, new_work_dir
 from astrolake.sources import tables
 
 
@@ -61,10 +61,13 @@ def unified_view(spark: SparkSession, root: str) -> DataFrame:
     return serving.unified_view(_served(g.apod()), _served(g.mars()), _served(g.neo()))
 
 
-def image_pool(spark: SparkSession, root: str) -> DataFrame:
-    """Pictures and rover photos with their colours, as mosaics draw them."""
+def image_pool(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Pictures and rover photos with their colours, as mosaics draw them; stored
+    range-partitioned and sorted by colour, and returned as stored."""
     g = Gold(spark, root)
-    return serving.image_pool(_served(g.apod()), _served(g.mars()))
+    target = path or new_work_dir(spark, "image-pool")
+    serving.write_pool(serving.image_pool(_served(g.apod()), _served(g.mars())), target)
+    return spark.read.parquet(target)
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:

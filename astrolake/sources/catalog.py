@@ -7,6 +7,7 @@ the date partitions are registered so queries on the table prune by date.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,11 +24,16 @@ def register_table(spark: SparkSession, path: str, name: str) -> None:
 
 def register_layers(spark: SparkSession, layers: dict[str, str], database: str) -> DataFrame:
     """Register each ``{table name: path}`` in ``database``; returns one row per table
-    with its location, column count and number of registered partitions."""
+    with its location, column count and number of registered partitions. A layer that
+    holds no rows yet has no schema to infer and is left out."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     summary = []
     for name, path in sorted(layers.items()):
         full = f"{database}.{name}"
+        try:
+            spark.read.parquet(path).schema
+        except AnalysisException:
+            continue
         register_table(spark, path, full)
         columns = len(spark.table(full).columns)
         parts = spark.sql(f"SHOW PARTITIONS {full}").count() if _partitioned(spark, full) else 0
