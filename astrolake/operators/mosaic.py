@@ -30,9 +30,28 @@ ship_with_tasks()
 MIN_GRID = 1
 MAX_GRID = 128
 
-# Cube sides of the colour search levels, and cubes probed around the colour's own cube
-# on each axis; the last level reaches every cube, so every colour is matched exactly.
-SEARCH_LEVELS = ((4, 1), (16, 1), (64, 1), (64, 3))
+# Cubes probed around a colour's own cube on each axis at the searching levels, and the
+# cube side and reach of the last level, which covers every cube so that every colour is
+# matched exactly.
+SEARCH_REACH = 1
+LAST_LEVEL = (64, 3)
+# Growth of the cube side from one level to the next.
+SIDE_GROWTH = 4
+
+
+def search_levels(pool_colours: int) -> list[tuple[int, int]]:
+    """Cube sides for a pool of ``pool_colours`` distinct colours: the first side is near
+    the mean spacing of the pool's colours (the cube root of 2^24 / count), so most
+    target colours find their match at the first level."""
+    spacing = (float(1 << 24) / max(pool_colours, 1)) ** (1.0 / 3.0)
+    side = 4
+    while side < spacing and side < 64:
+        side *= 2
+    levels = []
+    while side < 128:
+        levels.append((side, SEARCH_REACH))
+        side *= SIDE_GROWTH
+    return levels + [LAST_LEVEL]
 
 # Tile sources in the order ties are broken (text order).
 SOURCE_ORDER = ("apod", "mars")
@@ -179,15 +198,17 @@ def nearest_colours(colours: DataFrame, tiles: DataFrame) -> DataFrame:
     # Both colour sets are small (at most 2^24 rows) and read once per level, so they
     # are stored once instead of being recomputed from the images at every level.
     pool = materialize(pool)
+    levels = search_levels(pool.count())
     pending = materialize(colours.select("rgb").distinct())
     found = None
-    for side, reach in SEARCH_LEVELS[:-1]:
+    for side, reach in levels[:-1]:
         best = materialize(_probe(pending, pool, side, reach))
         exact = best.where(F.col("d2") <= F.lit((side * reach) ** 2))
         found = exact if found is None else found.unionByName(exact)
-        pending = materialize(pending.join(exact.select("rgb"), "rgb", "left_anti"))
+        pending = pending.join(exact.select("rgb"), "rgb", "left_anti")
     # The last level probes every cube, so nothing is left pending.
-    final = found.unionByName(_probe(pending, pool, *SEARCH_LEVELS[-1]))
+    last = _probe(pending, pool, *levels[-1])
+    final = last if found is None else found.unionByName(last)
     return final.select(
         "rgb", "d2",
         F.element_at(F.array(*[F.lit(s) for s in SOURCE_ORDER]),

@@ -14,7 +14,15 @@ class Gold:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.features = images.image_features(tables.image_files(spark, root))
+        self._features = None
+
+    @property
+    def features(self) -> DataFrame:
+        """Image features, computed once (on first use) and stored for both image feeds."""
+        if self._features is None:
+            self._features = materialize(
+                images.image_features(tables.image_files(self.spark, self.root)))
+        return self._features
 
     def apod(self) -> DataFrame:
         """Gold pictures."""
