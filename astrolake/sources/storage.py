@@ -88,8 +88,12 @@ def manifests(stored: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Stored files under ``path`` as ``(path, modification_time, length, content)``."""
+    """Stored files under ``path`` as ``(path, modification_time, length, content)``.
+
+    Local paths come back from the file listing as ``file:/...``; they are written as
+    ``file:///...``, the form manifests record, so the two join exactly.
+    """
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true").load(path)
-            .select("path", F.col("modificationTime").alias("modification_time"), "length",
-                    "content"))
+            .select(F.regexp_replace("path", "^file:/+", "file:///").alias("path"),
+                    F.col("modificationTime").alias("modification_time"), "length", "content"))
