@@ -1,0 +1,20 @@
+"""The most probable class of a logits array column, as native expressions."""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def top_class(logits: Column | str, labels: Sequence[str]) -> Column:
+    """Struct ``(label, confidence)``: the label of the largest logit and its softmax
+    probability, ``1 / sum(exp(x - max))``, which never overflows."""
+    z = F.col(logits) if isinstance(logits, str) else logits
+    top = F.array_max(z)
+    idx = F.array_position(z, top)
+    total = F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
+    names = F.array(*[F.lit(label) for label in labels])
+    return F.struct(F.element_at(names, idx.cast("int")).alias("label"),
+                    (F.lit(1.0) / total).alias("confidence"))

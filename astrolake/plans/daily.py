@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars, neo, serving
@@ -45,15 +45,28 @@ def _text_range(c, start: str, end: str):
     return (c >= F.lit(start)) & (c <= F.lit(end))
 
 
+def _audited(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count collected while it is written (no extra action)."""
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def _log_counts(feed: str, **observed: Observation) -> None:
+    counts = {k: o.get.get("rows") for k, o in observed.items()}
+    log.info("feed %s rows: %s", feed, counts)
+
+
 def load_neo(spark: SparkSession, root: str, lake: Lake, start: str, end: str) -> None:
     """NEO lines of feed dates in range -> bronze, quarantine, silver, gold, serving."""
     lines = (tables.neo_lines(spark, root).select("feed_date", "line", "landed_at")
              .where(_text_range(F.col("feed_date"), start, end)))
     write_layer(neo.quarantine(lines), lake.path("quarantine", "neo"), "feed_date", start, end)
-    bronze = materialize(neo.bronze_records(lines))
+    bronze, bronze_rows = _audited(materialize(neo.bronze_records(lines)), "neo_bronze")
     write_layer(bronze, lake.path("bronze", "neo"), "feed_date", start, end)
-    silver = materialize(neo.silver(neo.approaches(neo.parse_objects(bronze))))
+    silver, silver_rows = _audited(
+        materialize(neo.silver(neo.approaches(neo.parse_objects(bronze)))), "neo_silver")
     write_layer(silver, lake.path("silver", "neo"), "date", start, end)
+    _log_counts("neo", bronze=bronze_rows, silver=silver_rows)
     g = neo.gold(silver)
     write_layer(g, lake.path("gold", "neo"), "date", start, end)
     write_layer(g, lake.path("serving", "neo"), "date", start, end)

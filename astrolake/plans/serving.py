@@ -143,3 +143,49 @@ def rebuild_image_manifests(spark: SparkSession, root: str, bucket: str | None =
 def image_links(spark: SparkSession, root: str) -> DataFrame:
     """Bucket, key and HTTPS link of each pool image."""
     return reports.image_links(image_pool(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views of their names).
+
+LATE_ARRIVALS_SQL = """
+WITH records AS (
+  SELECT 'neo' AS feed, TRY_CAST(TRY_STRPTIME(feed_date, '%Y-%m-%d') AS DATE) AS date, landed_at FROM neo_lines
+  UNION ALL
+  SELECT 'mars', TRY_CAST(TRY_STRPTIME(earth_date, '%Y-%m-%d') AS DATE), landed_at FROM mars_pages),
+lagged AS (
+  SELECT feed, date,
+         (epoch_us(landed_at) - epoch_us(CAST(date AS TIMESTAMP))) / 3.6e9 AS lag
+  FROM records)
+SELECT feed, date, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE lag > 48) AS BIGINT) AS late_records,
+       CAST(max(lag) AS DOUBLE) AS max_lag_hours
+FROM lagged GROUP BY feed, date
+"""
+
+FEED_FRESHNESS_SQL = """
+SELECT 'neo' AS feed, max(TRY_CAST(TRY_STRPTIME(feed_date, '%Y-%m-%d') AS DATE)) AS latest_date,
+       max(landed_at) AS latest_landing, CAST(0 AS BIGINT) AS failed_requests FROM neo_lines
+UNION ALL
+SELECT 'mars', max(TRY_CAST(TRY_STRPTIME(earth_date, '%Y-%m-%d') AS DATE)), max(landed_at),
+       CAST(0 AS BIGINT) FROM mars_pages
+UNION ALL
+SELECT 'apod', max(CASE WHEN http_status = 200 THEN TRY_CAST(TRY_STRPTIME(end_date, '%Y-%m-%d') AS DATE) END),
+       max(CASE WHEN http_status = 200 THEN requested_at END),
+       CAST(count(*) FILTER (WHERE http_status <> 200) AS BIGINT) FROM apod_responses
+"""
+
+ORPHAN_IMAGE_FILES_SQL = """
+SELECT path, length, modification_time FROM image_files f
+WHERE NOT EXISTS (SELECT 1 FROM apod_manifest a WHERE a.s3_path = f.path)
+  AND NOT EXISTS (SELECT 1 FROM mars_manifest m WHERE m.s3_path = f.path)
+"""
+
+MANIFEST_IMAGE_COVERAGE_SQL = """
+WITH entries AS (
+  SELECT DISTINCT 'apod' AS source, date, s3_path FROM apod_manifest
+  UNION
+  SELECT DISTINCT 'mars', earth_date, s3_path FROM mars_manifest)
+SELECT e.source, e.date, e.s3_path, f.path IS NOT NULL AS has_file, f.length
+FROM entries e LEFT JOIN image_files f ON e.s3_path = f.path
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from astrolake.plans import feeds, neo
+from astrolake.plans import feeds, neo, serving
 from conftest import duckdb_views
 
 CASES = [
@@ -30,6 +30,11 @@ CASES = [
     ("bronze_mars", feeds.bronze_mars, feeds.BRONZE_MARS_SQL),
     ("bronze_apod", feeds.bronze_apod, feeds.BRONZE_APOD_SQL),
     ("silver_apod", feeds.silver_apod, feeds.SILVER_APOD_SQL),
+    ("late_arrivals", serving.late_arrivals, serving.LATE_ARRIVALS_SQL),
+    ("feed_freshness", serving.feed_freshness, serving.FEED_FRESHNESS_SQL),
+    ("orphan_image_files", serving.orphan_image_files, serving.ORPHAN_IMAGE_FILES_SQL),
+    ("manifest_image_coverage", serving.manifest_image_coverage,
+     serving.MANIFEST_IMAGE_COVERAGE_SQL),
 ]
 
 
