@@ -194,3 +194,34 @@ SELECT TRY_CAST(TRY_STRPTIME(l.date, '%Y-%m-%d') AS DATE) AS date,
        m.image_url, m.s3_path
 FROM latest l LEFT JOIN apod_manifest m ON l.date = m.date
 """
+
+APOD_IMAGE_PLAN_SQL = BRONZE_APOD_SQL.replace("SELECT date, request_id, CAST(e AS VARCHAR) AS entry,", """
+, bronze AS (SELECT date, request_id, CAST(e AS VARCHAR) AS entry,""").rstrip() + """),
+parts AS (
+  SELECT date, media_url,
+         string_split(""" + _URL_PARTS.format(url="media_url") + """, '.')[-1] AS extension
+  FROM bronze WHERE media_url IS NOT NULL)
+SELECT date, media_url, extension,
+       CASE WHEN extension IN ('jpg', 'jpeg') THEN 'image/jpeg' WHEN extension = 'png' THEN 'image/png'
+            WHEN extension = 'gif' THEN 'image/gif' ELSE 'application/octet-stream' END AS content_type,
+       'apod/date=' || date || '/image/image.'
+         || CASE WHEN regexp_full_match(extension, '[A-Za-z0-9]+') THEN extension ELSE 'bin' END AS object_key
+FROM parts
+"""
+
+SILVER_APOD_DEDUP_SQL = _APOD_ENTRIES + """
+, latest AS (SELECT date, arg_max(e, (requested_at, request_id)) AS e FROM entries GROUP BY date),
+rows AS (
+  SELECT TRY_CAST(TRY_STRPTIME(l.date, '%Y-%m-%d') AS DATE) AS date,
+         coalesce(trim(json_extract_string(l.e, '$.title'), ' '), 'Unknown') AS title,
+         coalesce(trim(json_extract_string(l.e, '$.copyright'), ' '), 'Unknown') AS copyright,
+         coalesce(trim(json_extract_string(l.e, '$.explanation'), ' '), 'Unknown') AS explanation,
+         coalesce(json_extract_string(l.e, '$.media_type'), 'Unknown') AS media_type,
+         m.image_url, m.s3_path, m.stored_at
+  FROM latest l LEFT JOIN apod_manifest m ON l.date = m.date),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY stored_at IS NULL, stored_at DESC,
+                                s3_path, image_url, title, copyright, explanation, media_type) AS rn
+  FROM rows WHERE date IS NOT NULL)
+SELECT date, title, copyright, explanation, media_type, image_url, s3_path FROM ranked WHERE rn = 1
+"""

@@ -273,3 +273,49 @@ SELECT CAST(k + 1 AS INT) AS chunk, CAST(s + CAST(7 * k AS INT) AS DATE) AS star
        CAST(least(s + CAST(7 * k + 6 AS INT), e) AS DATE) AS end_date
 FROM ks
 """
+
+NEO_VALUE_QUARANTINE_SQL = GOLD_NEO_CTE + """
+, fields AS (
+  SELECT date, asteroid_id, close_approach_date, 'velocity_kph' AS field, kph_text AS raw_value,
+         TRY_CAST(kph_text AS DOUBLE) AS v, false AS zero_bad FROM raw
+  UNION ALL
+  SELECT date, asteroid_id, close_approach_date, 'miss_distance_km', miss_text,
+         TRY_CAST(miss_text AS DOUBLE), true FROM raw)
+SELECT date, coalesce(asteroid_id, 'Unknown') AS asteroid_id, close_approach_date, field, raw_value
+FROM fields
+WHERE raw_value IS NULL OR v IS NULL OR isnan(v) OR isinf(v) OR v < 0 OR (zero_bad AND v = 0)
+"""
+
+SCHEMA_DRIFT_NEO_SQL = GOLD_NEO_CTE + """
+, declared AS (
+  SELECT unnest(['links', 'id', 'neo_reference_id', 'name', 'absolute_magnitude_h',
+                 'estimated_diameter', 'is_potentially_hazardous_asteroid',
+                 'close_approach_data', 'is_sentry_object', 'sentry_data']) AS field),
+keyed AS (SELECT feed_date, line, list_distinct(json_keys(line)) AS keys FROM bronze),
+added AS (
+  SELECT feed_date, unnest(keys) AS field FROM keyed),
+changes AS (
+  SELECT feed_date, field, 'added' AS change FROM added
+  WHERE field NOT IN (SELECT field FROM declared)
+  UNION ALL
+  SELECT k.feed_date, d.field, 'missing' FROM keyed k, declared d
+  WHERE NOT list_contains(k.keys, d.field))
+SELECT feed_date, field, change, CAST(count(*) AS BIGINT) AS n FROM changes GROUP BY ALL
+"""
+
+ASTEROID_CATALOG_UPSERT_SQL = GOLD_NEO_CTE + """
+, cur AS (
+  SELECT asteroid_id, arg_max(line, (feed_date, first_landed_at, line)) AS line,
+         min(feed_date) AS first_seen, max(feed_date) AS last_seen,
+         CAST(count(*) AS BIGINT) AS records
+  FROM bronze GROUP BY asteroid_id)
+SELECT asteroid_id, json_extract_string(line, '$.name') AS asteroid_name,
+       TRY_CAST(json_extract(line, '$.absolute_magnitude_h') AS DOUBLE) AS absolute_magnitude_h,
+       TRY_CAST(json_extract(line, '$.estimated_diameter.kilometers.estimated_diameter_min') AS DOUBLE) AS diameter_min_km,
+       TRY_CAST(json_extract(line, '$.estimated_diameter.kilometers.estimated_diameter_max') AS DOUBLE) AS diameter_max_km,
+       TRY_CAST(json_extract(line, '$.is_potentially_hazardous_asteroid') AS BOOLEAN) AS hazardous,
+       TRY_CAST(json_extract(line, '$.is_sentry_object') AS BOOLEAN) AS is_sentry_object,
+       json_extract_string(line, '$.sentry_data') AS sentry_data,
+       first_seen, last_seen, records
+FROM cur
+"""

@@ -31,6 +31,11 @@ CASES = [
     ("bronze_apod", feeds.bronze_apod, feeds.BRONZE_APOD_SQL),
     ("silver_apod", feeds.silver_apod, feeds.SILVER_APOD_SQL),
     ("late_arrivals", serving.late_arrivals, serving.LATE_ARRIVALS_SQL),
+    ("neo_value_quarantine", neo.neo_value_quarantine, neo.NEO_VALUE_QUARANTINE_SQL),
+    ("schema_drift_neo", neo.schema_drift_neo, neo.SCHEMA_DRIFT_NEO_SQL),
+    ("asteroid_catalog_upsert", neo.asteroid_catalog_upsert, neo.ASTEROID_CATALOG_UPSERT_SQL),
+    ("apod_image_plan", feeds.apod_image_plan, feeds.APOD_IMAGE_PLAN_SQL),
+    ("silver_apod_dedup", feeds.silver_apod_dedup, feeds.SILVER_APOD_DEDUP_SQL),
     ("feed_freshness", serving.feed_freshness, serving.FEED_FRESHNESS_SQL),
     ("orphan_image_files", serving.orphan_image_files, serving.ORPHAN_IMAGE_FILES_SQL),
     ("manifest_image_coverage", serving.manifest_image_coverage,
