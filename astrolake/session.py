@@ -40,6 +40,9 @@ def local_session(app: str = "astrolake", cores: int | str = "*",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Image bytes travel to Python workers in Arrow batches of this many rows; keep
+        # batches small enough that a batch of large photos fits in a worker's memory.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
         .config("spark.driver.memory", os.environ.get("ASTROLAKE_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
