@@ -119,6 +119,26 @@ def serving_table(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     return serving.assign_ids(materialize(rows)).select(*columns)
 
 
+_SERVING_COLUMNS = {"apod": serving.APOD_SERVING, "mars": serving.MARS_SERVING,
+                    "neo": serving.NEO_SERVING}
+
+
+def _served_or_none(spark: SparkSession, lake: Lake, feed: str) -> DataFrame | None:
+    """The feed's serving table, or None when it holds no rows yet."""
+    if not _exists(spark, lake.path("serving", feed)):
+        return None
+    try:
+        return serving_table(spark, lake, feed)
+    except FileNotFoundError:
+        return None
+
+
+def _empty_serving(spark: SparkSession, feed: str) -> DataFrame:
+    types = dict(serving.UNIFIED_COLUMNS)
+    schema = ", ".join(f"{c} {types[c]}" for c in _SERVING_COLUMNS[feed])
+    return spark.createDataFrame([], schema)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -142,14 +162,10 @@ def daily_run(spark: SparkSession, root: str, start: str | None = None, end: str
             load()
         except Exception:
             log.exception("feed %s failed for %s..%s; other feeds continue", feed, start, end)
-    served = {feed: serving_table(spark, lake, feed) for feed in ("apod", "mars", "neo")
-              if _exists(spark, lake.path("serving", feed))}
-    if "apod" in served and "mars" in served:
+    served = {feed: _served_or_none(spark, lake, feed) for feed in ("apod", "mars", "neo")}
+    if served["apod"] is not None and served["mars"] is not None:
         serving.write_pool(serving.image_pool(served["apod"], served["mars"]), lake.path("pool"))
-    empty = {"apod": serving.APOD_SERVING, "mars": serving.MARS_SERVING,
-             "neo": serving.NEO_SERVING}
-    parts = [served.get(f) if f in served else
-             spark.createDataFrame([], "id int").select(*[F.lit(None).alias(c) for c in empty[f]])
+    parts = [served[f] if served[f] is not None else _empty_serving(spark, f)
              for f in ("apod", "mars", "neo")]
     unified = serving.unified_view(*parts)
     return (unified.where(_text_range(F.col("date").cast("string"), start, end))
@@ -187,10 +203,15 @@ def backfill_range(spark: SparkSession, root: str, start: str | None = None,
     counts = None
     for feed in ("apod", "mars", "neo"):
         date_col = "entry_date" if feed == "apod" else "date"
-        rows = read_layer(spark, lake.path("serving", feed), date_col)
+        try:
+            rows = read_layer(spark, lake.path("serving", feed), date_col)
+        except FileNotFoundError:
+            continue
         c = rows.groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(feed).alias("source"), "date", "rows")
         counts = c if counts is None else counts.unionByName(c)
+    if counts is None:
+        return spark.createDataFrame([], "source string, date date, rows bigint")
     return counts
 
 

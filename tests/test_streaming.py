@@ -48,3 +48,30 @@ def test_neo_stream_equals_batch(spark, data_dir, scratch, folder):
     assert _multiset_equal(got, want)
     quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
     assert quarantined == neo.quarantine(lines).count()
+
+
+def test_mars_stream_with_late_manifests_equals_batch(spark, data_dir, scratch):
+    from astrolake.operators import gold, images, mars
+
+    root = os.path.join(data_dir, "odd")
+    pages = spark.read.parquet(os.path.join(root, "mars_pages.parquet"))
+    manifest = spark.read.parquet(os.path.join(root, "mars_manifest.parquet"))
+    files = spark.read.parquet(os.path.join(root, "image_files.parquet"))
+    page_parts = _land_in_batches(pages, os.path.join(scratch, "landing-pages"), "landed_at", 2)
+    meta_parts = _land_in_batches(manifest, os.path.join(scratch, "landing-meta"), "stored_at", 2)
+    pages_in = os.path.join(scratch, "inbox-pages")
+    meta_in = os.path.join(scratch, "inbox-meta")
+    os.makedirs(pages_in)
+    os.makedirs(meta_in)
+    state = os.path.join(scratch, "state-mars")
+    # All pages first; the manifests land in two later runs.
+    for p in page_parts:
+        os.rename(p, os.path.join(pages_in, os.path.basename(p)))
+    incremental.run_mars(spark, pages_in + "/*", meta_in + "/*", files, state, max_files=1)
+    for p in meta_parts:
+        os.rename(p, os.path.join(meta_in, os.path.basename(p)))
+        incremental.run_mars(spark, pages_in + "/*", meta_in + "/*", files, state, max_files=1)
+    got = incremental.mars_gold(spark, state)
+    want = gold.gold_mars(mars.silver(pages, manifest), images.image_features(files)).select(
+        *got.columns)
+    assert _multiset_equal(got, want)
