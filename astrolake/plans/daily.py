@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars, neo, serving
-from astrolake.session import materialize, new_work_dir
+from astrolake.session import materialize, new_work_dir, path_exists
 from astrolake.sources import archive, tables
 from astrolake.sources.layers import read_layer, write_layer
 
@@ -125,7 +125,7 @@ _SERVING_COLUMNS = {"apod": serving.APOD_SERVING, "mars": serving.MARS_SERVING,
 
 def _served_or_none(spark: SparkSession, lake: Lake, feed: str) -> DataFrame | None:
     """The feed's serving table, or None when it holds no rows yet."""
-    if not _exists(spark, lake.path("serving", feed)):
+    if not path_exists(spark, lake.path("serving", feed)):
         return None
     try:
         return serving_table(spark, lake, feed)
@@ -139,12 +139,6 @@ def _empty_serving(spark: SparkSession, feed: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def daily_run(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
               lake_root: str | None = None) -> DataFrame:
     """Carry all three feeds for ``[start, end]`` (default: the current UTC day) through
@@ -232,6 +226,6 @@ def register_layer_tables(spark: SparkSession, root: str, database: str = "astro
     lake = Lake(new_work_dir(spark, "lake"))
     daily_run(spark, root, start, end, lake.root)
     layers = {f"{layer}_{feed}": lake.path(layer, feed) for layer, feed in sorted(LAYER_TABLES)
-              if _exists(spark, lake.path(layer, feed))}
+              if path_exists(spark, lake.path(layer, feed))}
     layers["image_pool"] = lake.path("pool")
     return register_layers(spark, layers, database)

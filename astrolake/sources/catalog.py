@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def register_table(spark: SparkSession, path: str, name: str) -> None:
     """Register the Parquet dataset at ``path`` as external table ``name`` with a merged,
-    inferred schema, and record its partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    inferred schema, and record its partitions. An existing table of that name is kept
+    and refreshed, never dropped."""
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') "
-              f"LOCATION '{location}'")
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') "
+                  f"LOCATION '{location}'")
     if _partitioned(spark, name):
         spark.catalog.recoverPartitions(name)
 

@@ -13,14 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-PLACEHOLDER = "_placeholder"
-
+from astrolake.session import path_exists
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+PLACEHOLDER = "_placeholder"
 
 
 def _in_range(c, start: str | None, end: str | None):
@@ -36,7 +31,7 @@ def _with_placeholders(df: DataFrame, path: str, date_col: str, start: str | Non
                        end: str | None) -> DataFrame:
     rows = df.withColumn(PLACEHOLDER, F.lit(False))
     spark = df.sparkSession
-    if start is None or end is None or not _exists(spark, path):
+    if start is None or end is None or not path_exists(spark, path):
         return rows
     date_type = dict(df.dtypes)[date_col]
     try:

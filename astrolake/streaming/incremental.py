@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars, neo
-from astrolake.schemas import LANDED
-from astrolake.session import materialize
+from astrolake.schemas import LANDED, PHOTO
+from astrolake.session import materialize, path_exists
 from astrolake.sources.layers import read_layer, write_layer
 
 STORE_MODE = {"partitionOverwriteMode": "dynamic"}
@@ -65,7 +65,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if path_exists(spark, path) and fs.getFileStatus(hpath).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
@@ -127,18 +127,12 @@ def _mars_envelope(pages: DataFrame, manifest: DataFrame) -> DataFrame:
                                       "image_url:string,stored_at:timestamp>").alias("manifest"))
     m = manifest.select(F.lit("manifest").alias("kind"), "earth_date",
                         F.lit(None).cast(f"struct<response_id:bigint,page:int,landed_at:timestamp,"
-                                         f"photos:array<{_photo()}>>").alias("page"),
+                                         f"photos:array<{PHOTO}>>").alias("page"),
                         F.struct("id", "s3_path", "content_type", "image_url",
                                  "stored_at").alias("manifest"))
     return p.unionByName(m)
 
 
-def _photo() -> str:
-    from astrolake.schemas import PHOTO
-
-    return PHOTO
-
-
 MARS_GOLD_OUT = ["date", "photo_id", "sol", "camera_id", "camera_full_name", "img_src",
                  "rover_name", "rover_status", "s3_path", "average_color_r", "average_color_g",
                  "average_color_b", "image_width", "image_height"]
@@ -152,7 +146,7 @@ def run_mars(spark: SparkSession, pages_path: str, manifest_path: str, files: Da
     arrives for a photo it lists (manifests join on the photo id alone).
     """
     f = FeedFolders(root)
-    page_schema = f"response_id bigint, page int, landed_at timestamp, photos array<{_photo()}>, earth_date string"
+    page_schema = f"response_id bigint, page int, landed_at timestamp, photos array<{PHOTO}>, earth_date string"
     manifest_schema = ("id bigint, s3_path string, content_type string, image_url string, "
                        "stored_at timestamp, earth_date string")
 
