@@ -225,3 +225,18 @@ ranked AS (
   FROM rows WHERE date IS NOT NULL)
 SELECT date, title, copyright, explanation, media_type, image_url, s3_path FROM ranked WHERE rn = 1
 """
+
+REBUILD_IMAGE_MANIFESTS_SQL = """
+WITH apod_plan AS (""" + APOD_IMAGE_PLAN_SQL + """),
+mars_plan AS (""" + BRONZE_MARS_SQL + """),
+planned AS (
+  SELECT 'apod' AS source, date, CAST(NULL AS BIGINT) AS id, object_key, content_type,
+         media_url AS image_url FROM apod_plan
+  UNION ALL
+  SELECT 'mars', earth_date, photo_id, object_key, content_type, img_src FROM mars_plan),
+stored AS (
+  SELECT path, regexp_extract(path, '^s3://([^/]+)/(.*)$', 2) AS key FROM image_files
+  WHERE regexp_matches(path, '^s3://([^/]+)/(.*)$'))
+SELECT p.source, p.date, p.id, s.path AS s3_path, p.content_type, p.image_url
+FROM planned p JOIN stored s ON p.object_key = s.key
+"""

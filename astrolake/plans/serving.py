@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from astrolake.operators import apod, gold, images, mars, neo, reports, serving
+from astrolake.plans import feeds
+from astrolake.plans import neo as neo_jobs
 from astrolake.session import materialize, new_work_dir
 from astrolake.sources import tables
 
@@ -189,3 +191,22 @@ WITH entries AS (
 SELECT e.source, e.date, e.s3_path, f.path IS NOT NULL AS has_file, f.length
 FROM entries e LEFT JOIN image_files f ON e.s3_path = f.path
 """
+
+CLEANING_AUDIT_SQL = """
+WITH apod_records AS (""" + "SELECT count(*) AS n FROM (" + feeds.BRONZE_APOD_SQL + """)),
+apod_silver AS (SELECT count(*) AS n FROM (""" + feeds.SILVER_APOD_SQL + """)),
+mars_silver AS (SELECT count(*) AS n FROM (""" + feeds.SILVER_MARS_SQL + """)),
+neo_bronze AS (SELECT count(*) AS n FROM (""" + neo_jobs.BRONZE_NEO_SQL + """)),
+neo_silver AS (SELECT count(*) AS n FROM (""" + neo_jobs.SILVER_NEO_SQL + """)),
+neo_dropped AS (SELECT count(*) AS n FROM (""" + neo_jobs.BRONZE_NEO_SQL + """) b
+                WHERE coalesce(json_array_length(b.line, '$.close_approach_data'), 0) = 0
+                   OR json_type(b.line, '$.close_approach_data') <> 'ARRAY')
+SELECT 'apod' AS feed, CAST((SELECT n FROM apod_records) AS BIGINT) AS records,
+       CAST((SELECT n FROM apod_silver) AS BIGINT) AS silver_rows, CAST(0 AS BIGINT) AS dropped
+UNION ALL
+SELECT 'mars', CAST(count(*) AS BIGINT), CAST((SELECT n FROM mars_silver) AS BIGINT),
+       CAST(count(*) FILTER (WHERE photos IS NULL OR len(photos) = 0) AS BIGINT) FROM mars_pages
+UNION ALL
+SELECT 'neo', CAST((SELECT n FROM neo_bronze) AS BIGINT), CAST((SELECT n FROM neo_silver) AS BIGINT),
+       CAST((SELECT n FROM neo_dropped) AS BIGINT)
+"""

@@ -36,6 +36,9 @@ CASES = [
     ("asteroid_catalog_upsert", neo.asteroid_catalog_upsert, neo.ASTEROID_CATALOG_UPSERT_SQL),
     ("apod_image_plan", feeds.apod_image_plan, feeds.APOD_IMAGE_PLAN_SQL),
     ("silver_apod_dedup", feeds.silver_apod_dedup, feeds.SILVER_APOD_DEDUP_SQL),
+    ("cleaning_audit", serving.cleaning_audit, serving.CLEANING_AUDIT_SQL),
+    ("rebuild_image_manifests", serving.rebuild_image_manifests,
+     feeds.REBUILD_IMAGE_MANIFESTS_SQL),
     ("feed_freshness", serving.feed_freshness, serving.FEED_FRESHNESS_SQL),
     ("orphan_image_files", serving.orphan_image_files, serving.ORPHAN_IMAGE_FILES_SQL),
     ("manifest_image_coverage", serving.manifest_image_coverage,
