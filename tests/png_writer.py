@@ -51,3 +51,28 @@ def encode_png(pixels: np.ndarray, color_type: int, filters=(0,), palette=None)
         out += _chunk(b"PLTE", np.asarray(palette, np.uint8).tobytes())
     out += _chunk(b"IDAT", zlib.compress(body)) + _chunk(b"IEND", b"")
     return out
+
+
+# Adam7 passes: (x start, y start, x step, y step).
+ADAM7 = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2),
+         (0, 1, 1, 2)]
+
+
+def encode_png_interlaced(pixels: np.ndarray, color_type: int = 2) -> bytes:
+    """An Adam7-interlaced 8-bit PNG, each pass filtered with Paeth."""
+    h, w = pixels.shape[:2]
+    channels = pixels.shape[2]
+    body = b""
+    for x0, y0, dx, dy in ADAM7:
+        sub = pixels[y0::dy, x0::dx]
+        if sub.size == 0:
+            continue
+        sh, sw = sub.shape[:2]
+        raw = sub.reshape(sh, sw * channels)
+        prev = bytes(sw * channels)
+        for y in range(sh):
+            row = raw[y].tobytes()
+            body += _filter_row(row, prev, 4, channels)
+            prev = row
+    out = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 1))
+    return out + _chunk(b"IDAT", zlib.compress(body)) + _chunk(b"IEND", b"")

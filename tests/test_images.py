@@ -96,3 +96,11 @@ def test_average_colour_floors():
     img = np.array([[[0, 0, 0], [255, 255, 1]]], np.uint8)
     sums = img.reshape(-1, 3).sum(axis=0) // 2
     assert list(sums) == [127, 127, 0]
+
+
+def test_interlaced_round_trip():
+    from png_writer import encode_png_interlaced
+
+    for h, w in ((1, 1), (5, 3), (9, 13), (16, 16)):
+        img = RNG.integers(0, 256, (h, w, 3), dtype=np.uint8)
+        assert np.array_equal(decode_png(encode_png_interlaced(img)), img), (h, w)
