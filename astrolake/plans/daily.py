@@ -56,6 +56,28 @@ def _log_counts(feed: str, **observed: Observation) -> None:
     log.info("feed %s rows: %s", feed, counts)
 
 
+def _range_images(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Stored image files referenced by the range's manifests or picture entries.
+
+    A daily run decodes only the images its dates can use, not the whole store; the
+    semi-join's strategy is left to AQE, which broadcasts the references when they are
+    small (a day) and shuffles them when large (a long backfill).
+    """
+    manifest_refs = (
+        tables.apod_manifest(spark, root).where(_text_range(F.col("date"), start, end))
+        .select(F.col("s3_path").alias("path"))
+        .unionByName(tables.mars_manifest(spark, root)
+                     .where(_text_range(F.col("earth_date"), start, end))
+                     .select(F.col("s3_path").alias("path"))))
+    entries = apod.bronze_entries(tables.apod_responses(spark, root).where(
+        archive.in_range("start_date", "end_date", start, end)))
+    url_refs = entries.where(_text_range(F.col("date"), start, end)).select(
+        F.col("media_url").alias("path"))
+    refs = manifest_refs.unionByName(url_refs).where(
+        F.col("path").isNotNull() & (F.col("path") != "")).distinct()
+    return tables.image_files(spark, root).join(refs, "path", "left_semi")
+
+
 def load_neo(spark: SparkSession, root: str, lake: Lake, start: str, end: str) -> None:
     """NEO lines of feed dates in range -> bronze, quarantine, silver, gold, serving."""
     lines = (tables.neo_lines(spark, root).select("feed_date", "line", "landed_at")
@@ -147,7 +169,7 @@ def daily_run(spark: SparkSession, root: str, start: str | None = None, end: str
     start = start or _today()
     end = end or _today()
     lake = Lake(lake_root or new_work_dir(spark, "lake"))
-    features = materialize(images.image_features(tables.image_files(spark, root)))
+    features = materialize(images.image_features(_range_images(spark, root, start, end)))
     loaders = {"neo": lambda: load_neo(spark, root, lake, start, end),
                "apod": lambda: load_apod(spark, root, lake, features, start, end),
                "mars": lambda: load_mars(spark, root, lake, features, start, end)}

@@ -40,8 +40,18 @@ def silver_apod_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_apod(spark: SparkSession, root: str) -> DataFrame:
-    """Silver pictures with the features of their stored image."""
-    return gold.gold_apod(silver_apod(spark, root), _features(spark, root))
+    """Silver pictures with the features of their stored image.
+
+    Only the pictures' own images are decoded: the references (at most two per entry,
+    one entry per calendar day) are broadcast into a semi-join with the image store, so
+    the image bytes never shuffle.
+    """
+    silver = silver_apod(spark, root)
+    refs = (silver.select(F.col("s3_path").alias("path"))
+            .unionByName(silver.select(F.col("image_url").alias("path")))
+            .where(F.col("path").isNotNull() & (F.col("path") != "")).distinct())
+    files = tables.image_files(spark, root).join(F.broadcast(refs), "path", "left_semi")
+    return gold.gold_apod(silver, images.image_features(files))
 
 
 def apod_revisions(spark: SparkSession, root: str) -> DataFrame:
