@@ -12,7 +12,7 @@ from astrolake.sources import tables
 
 
 class Gold:
-    """Gold frames of one landed root, sharing a single image-feature computation."""
+    """Gold frames of one landed root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -20,17 +20,16 @@ class Gold:
 
     @property
     def features(self) -> DataFrame:
-        """Image features, computed once (on first use) and stored for both image feeds."""
+        """Image features of the whole store, computed once (on first use) and stored."""
         if self._features is None:
             self._features = materialize(
                 images.image_features(tables.image_files(self.spark, self.root)))
         return self._features
 
     def apod(self) -> DataFrame:
-        """Gold pictures."""
-        bronze = apod.bronze_entries(tables.apod_responses(self.spark, self.root))
-        silver = apod.silver(bronze, tables.apod_manifest(self.spark, self.root))
-        return gold.gold_apod(silver, self.features)
+        """Gold pictures; only the pictures' own images are decoded (see
+        :func:`astrolake.plans.feeds.gold_apod`)."""
+        return feeds.gold_apod(self.spark, self.root)
 
     def mars(self) -> DataFrame:
         """Gold rover photos."""

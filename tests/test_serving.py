@@ -59,3 +59,15 @@ def test_daily_run_rerun_matches_one_run(spark, data_dir, scratch):
     assert daily.daily_run(spark, root, "2026-12-01", "2026-12-31", lake).count() == n1
     ids = [r.id for r in first.where(F.col("source") == "neo").collect()]
     assert len(set(ids)) == len(ids)
+
+
+def test_daily_run_over_the_span_equals_the_unified_view(spark, data_dir):
+    from astrolake.plans import serving as serving_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    cols = ["source", "date", "title", "photo_id", "asteroid_id", "s3_path", "average_color_r",
+            "average_color_g", "average_color_b", "threat_score"]
+    run = daily.daily_run_landed_span(spark, root).select(*cols)
+    view = serving_jobs.unified_view(spark, root).select(*cols)
+    assert run.count() == view.count() > 0
+    assert run.exceptAll(view).count() == 0 and view.exceptAll(run).count() == 0
