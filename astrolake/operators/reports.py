@@ -78,7 +78,9 @@ def late_arrivals(neo_lines: DataFrame, mars_pages: DataFrame,
                .unionByName(mars_pages.select(F.lit("mars").alias("feed"),
                                               parse_date("earth_date").alias("date"),
                                               "landed_at")))
-    lag = (F.unix_micros("landed_at") - F.unix_micros(F.to_timestamp("date"))) / F.lit(3.6e9)
+    # Midnight UTC of the date in microseconds, independent of the session time zone.
+    midnight = F.unix_date("date").cast("long") * F.lit(86_400_000_000)
+    lag = (F.unix_micros("landed_at") - midnight) / F.lit(3.6e9)
     return (records.withColumn("_lag", lag)
             .groupBy("feed", "date")
             .agg(F.count(F.lit(1)).alias("records"),

@@ -82,3 +82,15 @@ def test_job_equals_reference_sql(spark, data_dir, folder, name, job, sql):
     missing = want - got
     extra = got - want
     assert not missing and not extra, (name, list(missing.items())[:3], list(extra.items())[:3])
+
+
+def test_late_arrivals_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = rows_of(tuple(r) for r in serving.late_arrivals(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = rows_of(duckdb_views(root).execute(serving.LATE_ARRIVALS_SQL).fetchall())
+    assert got == want
