@@ -62,6 +62,12 @@ def write_layer(df: DataFrame, path: str, date_col: str = "date", start: str | N
         return
     if mode != "replace":
         raise ValueError(f"unknown write mode {mode!r}")
+    if not path_exists(df.sparkSession, path):
+        # A new layer has nothing to replace: write it directly, without the staging and
+        # per-partition renames of a dynamic overwrite.
+        (df.withColumn(PLACEHOLDER, F.lit(False)).hint("rebalance", date_col)
+         .write.mode("errorifexists").partitionBy(date_col).parquet(path))
+        return
     out = _with_placeholders(df, path, date_col, start, end).hint("rebalance", date_col)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
