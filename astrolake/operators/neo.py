@@ -196,22 +196,24 @@ def json_lines(silver_rows: DataFrame) -> DataFrame:
                   {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}).alias("line"))
 
 
-def schema_drift(bronze: DataFrame) -> DataFrame:
-    """Per feed date, top-level keys that differ from :data:`DECLARED_FIELDS`.
+def schema_drift(records: DataFrame, declared_fields: list[str] | None = None,
+                 date_col: str = "feed_date", text_col: str = "line") -> DataFrame:
+    """Per date, top-level keys of JSON records that differ from the declared fields
+    (by default the NEO object's :data:`DECLARED_FIELDS`), reported, never applied.
 
-    ``added`` rows count lines holding an undeclared key; ``missing`` rows count lines
+    ``added`` rows count records holding an undeclared key; ``missing`` rows count records
     lacking a declared one. Keys compare exactly.
     """
-    declared = F.array(*[F.lit(f) for f in DECLARED_FIELDS])
-    keys = F.array_distinct(F.json_object_keys("line"))
+    declared = F.array(*[F.lit(f) for f in (declared_fields or DECLARED_FIELDS)])
+    keys = F.array_distinct(F.json_object_keys(text_col))
     added = F.array_except(keys, declared)
     missing = F.array_except(declared, keys)
-    per_line = bronze.select(
-        "feed_date",
+    per_record = records.select(
+        F.col(date_col).alias(date_col),
         F.concat(
             F.transform(added, lambda k: F.struct(k.alias("field"), F.lit("added").alias("change"))),
             F.transform(missing, lambda k: F.struct(k.alias("field"), F.lit("missing").alias("change"))),
         ).alias("_changes"))
-    return (per_line.select("feed_date", F.inline("_changes"))
-            .groupBy("feed_date", "field", "change")
+    return (per_record.select(date_col, F.inline("_changes"))
+            .groupBy(date_col, "field", "change")
             .agg(F.count(F.lit(1)).alias("n")))

@@ -136,3 +136,26 @@ def test_classifier_runs_and_failures_blank_only_the_class(spark):
 
     got = image_features(files, ImageClassifier(broken, ["a"])).first()
     assert got.classification is None and got.average_color_r == 200
+
+
+def test_bronze_lines_in_both_layouts(spark, scratch):
+    from astrolake.sources import bronze
+
+    # Made-up objects for the test, in folders per date with the kind folder inside.
+    root = os.path.join(scratch, "bronze-old")
+    for day, objs in (("2024-01-01", ['{"id": "1"}', '{"id": "2"}']), ("2024-01-02", ['{"id": "3"}'])):
+        folder = os.path.join(root, "neo", f"date={day}", "data")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "data.json"), "w") as fh:
+            fh.write("\n".join(objs) + "\n")
+    old = bronze.scan_lines(spark, root, "neo")
+    assert sorted((r.feed_date, r.line) for r in old.collect()) == [
+        ("2024-01-01", '{"id": "1"}'), ("2024-01-01", '{"id": "2"}'), ("2024-01-02", '{"id": "3"}')]
+    assert old.where("feed_date = '2024-01-02'").count() == 1
+    new_root = os.path.join(scratch, "bronze-new")
+    bronze.write_lines(old, new_root, "neo")
+    bronze.write_lines(old, new_root, "neo")
+    again = bronze.scan_lines(spark, new_root, "neo")
+    assert sorted((r.feed_date, r.line) for r in again.collect()) == sorted(
+        (r.feed_date, r.line) for r in old.collect())
+    assert again.where("source_file is null or landed_at is null").count() == 0
