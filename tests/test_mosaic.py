@@ -93,3 +93,14 @@ def test_mosaic_cells_and_order(spark):
 def test_grid_cells_are_bicubic(spark):
     t = decode_targets(_requests(spark), grid=True).where("request_id = 8").first()
     assert len(t.cells) == 1
+
+
+def test_probe_points_cover_the_canvas_grid(spark):
+    from astrolake.operators.mosaic import probe_points
+
+    pts = probe_points(_requests(spark)).where("request_id = 1").collect()
+    xs = sorted({p.x for p in pts})
+    assert xs == list(range(0, 512, 37)) and len(pts) == len(xs) ** 2
+    got = {(p.x, p.y): p.idx for p in pts}
+    # Grid 3 on 512 px: cells of 170 px; 510 and beyond is margin.
+    assert got[(0, 0)] == 0 and got[(185, 370)] == 2 * 3 + 1 and got[(481, 0)] == 2

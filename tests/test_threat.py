@@ -73,3 +73,13 @@ def test_top_class_expression(spark):
     got = [tuple(r[0]) for r in df.select(top_class("z", ["a", "b", "c"])).collect()]
     assert got[0] == ("a", 0.5) and got[1] == ("a", 1.0)
     assert got[2][0] == "b" and abs(got[2][1] - 1 / (math.exp(-3) + 1 + math.exp(-1.5))) < 1e-12
+
+
+def test_preview_takes_first_rows_by_id_then_date(spark):
+    from astrolake.operators.asteroids import preview
+
+    rows = [("b", "2024-01-01", 1.0), ("a", "2024-01-03", 2.0), ("a", "2024-01-02", 3.0),
+            ("c", "2024-01-01", 4.0), ("a", "2024-01-02", 0.5)]
+    df = spark.createDataFrame(rows, "asteroid_id string, close_approach_date string, v double")
+    got = [tuple(r) for r in preview(df).collect()]
+    assert got == [("a", "2024-01-02"), ("a", "2024-01-02"), ("a", "2024-01-03")]
