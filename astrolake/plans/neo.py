@@ -319,3 +319,9 @@ SELECT asteroid_id, json_extract_string(line, '$.name') AS asteroid_name,
        first_seen, last_seen, records
 FROM cur
 """
+
+NEO_PREVIEW_SQL = GOLD_NEO_CTE + """
+SELECT asteroid_id, close_approach_date FROM silver
+ORDER BY asteroid_id NULLS FIRST, close_approach_date NULLS FIRST
+LIMIT 3
+"""

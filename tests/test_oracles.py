@@ -24,6 +24,7 @@ CASES = [
     ("bronze_neo", neo.bronze_neo, neo.BRONZE_NEO_SQL),
     ("neo_quarantine", neo.neo_quarantine, neo.NEO_QUARANTINE_SQL),
     ("neo_request_chunks", neo.neo_request_chunks, neo.NEO_REQUEST_CHUNKS_SQL),
+    ("neo_preview", neo.neo_preview, neo.NEO_PREVIEW_SQL),
     ("silver_mars", feeds.silver_mars, feeds.SILVER_MARS_SQL),
     ("mars_duplicate_photos", feeds.mars_duplicate_photos, feeds.MARS_DUPLICATE_PHOTOS_SQL),
     ("mars_request_days", feeds.mars_request_days, feeds.MARS_REQUEST_DAYS_SQL),
