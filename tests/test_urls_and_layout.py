@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from astrolake.functions.layout import tile_at, tile_layout
 from astrolake.functions.urls import (content_type, image_ref, object_key, s3_bucket, s3_key,
                                       s3_to_https, url_extension, url_path)
@@ -55,3 +57,33 @@ def test_layout_and_inverse(spark):
     assert rows[0].t == 5
     assert rows[1].t is None  # right and bottom margin of a 3x3 grid on 512 px
     assert rows[2].t is None  # x = 510 lies in the margin (3 x 170 = 510)
+
+
+def _expected_extension(url):
+    rest = url.split("://", 1)[1] if "://" in url else url
+    path = ("/" + rest.split("/", 1)[1]) if "://" in url and "/" in rest else ("" if "://" in url else rest)
+    path = path.split("?", 1)[0].split("#", 1)[0]
+    return path.rsplit(".", 1)[-1]
+
+
+def test_extension_rule_on_generated_urls(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    part = st.text(alphabet="abcXYZ019._-", min_size=0, max_size=8)
+    urls = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(part, part, part, st.sampled_from(["", "?v=1.2", "#f.x", "?a=b.c#d"]))
+    def collect(host, d, name, tail):
+        urls.append(f"https://{host or 'h'}.example/{d}/{name}{tail}")
+
+    collect()
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r[0] for r in df.select(url_extension("u")).collect()]
+    assert got == [_expected_extension(u) for u in urls]
+    keys = [r[0] for r in df.select(object_key("apod", F.lit("d"), url_extension("u"))).collect()]
+    for u, k in zip(urls, keys):
+        ext = _expected_extension(u)
+        want = ext if ext and all(c.isascii() and c.isalnum() for c in ext) else "bin"
+        assert k == f"apod/date=d/image/image.{want}"
