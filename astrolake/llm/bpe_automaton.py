@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from astrolake.llm.texts import map_texts
+from astrolake.llm.texts import map_texts, remembered
 
-#: Distinct words whose tokens a task remembers before it starts afresh.
+#: Distinct words whose tokens a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
 #: First letters by which long tokens are looked up.
 LETTERS = 5
@@ -192,10 +192,10 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     ``definition`` is the content of a tokenizer file with ordered merges. Null and empty texts
     have no ids; repeated rows are encoded alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def make():
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = remembered(shared.value, WordTokenizer)
 
         def encode(batch):
             ids = [tokenizer.encode(t or "") for t in batch.column(1).to_pylist()]
@@ -211,10 +211,10 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
 def decode_texts(encoded: DataFrame, definition: str, digests: bool = False) -> DataFrame:
     """``doc_id`` and the decoded ``text`` of ``encoded`` (``doc_id``, ``ids``); null ids count
     as none. With ``digests``, the SHA-256 of ids and text instead of the text itself."""
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    shared = encoded.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def run(batches):
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = remembered(shared.value, WordTokenizer)
         for batch in batches:
             lists = batch.column(1)
             values = lists.values.to_numpy()

@@ -27,6 +27,9 @@ SKETCH_WORDS = 8
 #: Differing sketch bits beyond which a pair is ruled out. Two sets of similarity 0.75 differ
 #: in 57 on average, and in more than this less than once in 100,000 pairs.
 MOST_BITS = 100
+#: The same for the finer sketches of documents whose bucket stays open: 1,024 samples in 4,096
+#: bits. Sets of similarity 0.75 differ in 453 bits on average.
+FINE_SAMPLES, FINE_WORDS, FINE_BITS = 1024, 64, 580
 
 
 class Shingler:
@@ -51,42 +54,58 @@ class Shingler:
         return out
 
 
+class Sampler:
+    """MinHash samples of sets, and odd sketches of the samples."""
+
+    def __init__(self, samples: int):
+        seeds = mixed(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.factors = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        self.shifts = seeds.astype(np.uint32)
+        self.number = np.arange(samples, dtype=np.uint64) << np.uint64(32)
+
+    def samples(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row of samples for each of the sets, none of which is empty."""
+        first = np.cumsum([0, *(len(s) for s in sets[:-1])])
+        codes = np.concatenate(sets).astype(np.uint32)
+        low = np.empty((len(sets), len(self.number)), np.uint64)
+        for i, (shift, factor) in enumerate(zip(self.shifts, self.factors)):
+            low[:, i] = np.minimum.reduceat((codes ^ shift) * factor, first)
+        return mixed(low + self.number)
+
+    @staticmethod
+    def sketch(samples: np.ndarray, words: int) -> np.ndarray:
+        """Bitmaps of ``words`` longs: each sample flips one bit."""
+        bits = np.zeros((len(samples), words * 64), np.uint8)
+        at = (samples % np.uint64(words * 64)).astype(np.int64)
+        np.bitwise_xor.at(bits, (np.arange(len(samples))[:, None], at), 1)
+        return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1])
+
+
 def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: size and identity of its set, band keys and odd sketch."""
-    samples = BANDS * ROWS
-
     def make():
-        shingler = Shingler(shingle_words)
-        seeds = mixed(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        factors = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        shifts = seeds.astype(np.uint32)
-        number = np.arange(samples, dtype=np.uint64) << np.uint64(32)
+        shingler, sampler = Shingler(shingle_words), Sampler(BANDS * ROWS)
         band = np.arange(BANDS, dtype=np.uint64)
 
         def sign(batch):
             sets = shingler.sets(batch.column(1))
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(sizes)
-            first = (np.cumsum(sizes) - sizes)[full]
             ids = np.zeros((len(sets), 2), np.int64)
             keys = np.zeros((len(sets), BANDS), np.int64)
             sketch = np.zeros((len(sets), SKETCH_WORDS), np.int64)
             if len(full):
-                all_codes = np.concatenate(sets)
-                for c, salt in enumerate((1, 2)):
-                    ids[full, c] = np.add.reduceat(mixed(all_codes + np.uint64(salt)), first).view(np.int64)
-                narrow, low = all_codes.astype(np.uint32), np.empty((len(full), samples), np.uint64)
-                for i in range(samples):
-                    low[:, i] = np.minimum.reduceat((narrow ^ shifts[i]) * factors[i], first)
-                marked = mixed(low + number)
-                grouped = marked.reshape(len(full), BANDS, ROWS)
-                keys[full] = mixed(grouped.sum(axis=2) + band).view(np.int64)
-                bits = np.zeros((len(full), SKETCH_WORDS * 64), np.uint8)
-                at = (marked >> np.uint64(64 - 9)).astype(np.int64)
-                np.bitwise_xor.at(bits, (np.arange(len(full))[:, None], at), 1)
-                sketch[full] = np.packbits(bits, axis=1).view(np.int64)
-            lists = lambda m: pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), m.shape[1])
-            return [batch.column(0), pa.array(sizes), pa.array(ids[:, 0]), pa.array(ids[:, 1]), lists(keys), lists(sketch)]
+                own = [sets[i] for i in full]
+                for i, codes in zip(full, own):
+                    ids[i] = [int(mixed(codes + np.uint64(salt)).sum().view(np.int64)) for salt in (1, 2)]
+                samples = sampler.samples(own)
+                keys[full] = mixed(samples.reshape(len(full), BANDS, ROWS).sum(axis=2) + band).view(np.int64)
+                sketch[full] = sampler.sketch(samples, SKETCH_WORDS)
+            return [batch.column(0), sizes, ids[:, 0], ids[:, 1], _lists(keys), _lists(sketch)]
 
         return sign
 
@@ -94,9 +113,19 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
                      "bands array<long>, sketch array<long>", make)
 
 
-def differing_bits(a: Column, b: Column) -> Column:
-    """How many bits of two odd sketches differ."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+def fine_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``id`` and a ``fine`` odd sketch of documents that have words."""
+    def make():
+        shingler, sampler = Shingler(shingle_words), Sampler(FINE_SAMPLES)
+        return lambda batch: [batch.column(0), _lists(sampler.sketch(
+            sampler.samples(shingler.sets(batch.column(1))), FINE_WORDS))]
+
+    return map_texts(docs.select("doc_id", "text"), "id long, fine array<long>", make)
+
+
+def differing_bits(a: Column, b: Column, words: int = SKETCH_WORDS) -> Column:
+    """How many bits of two odd sketches of ``words`` longs differ."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
 
 
 def linked(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -175,10 +204,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
              .join(found.toDF("head", "head_component"), "head", "left")
              .withColumn("outside", F.col("component") != F.coalesce("head_component", "head")))
     open_buckets = named.where("outside").select("bucket").distinct()
-    rest = stored(named.join(open_buckets, "bucket").join(sketches, "id")
-                  .select("bucket", "id", "component", "outside", "sketch", "n_shingles"), "open")
+    rest = stored(named.join(open_buckets, "bucket").select("bucket", "id", "component", "outside"), "open")
+    open_texts = docs.select("doc_id", "text").join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    fine = stored(fine_sketches(open_texts.dropDuplicates(["doc_id"]), shingle_words).join(sketches, "id"), "sketches")
+    rest = rest.join(fine, "id")
+    nearer = differing_bits(F.col("x.fine"), F.col("y.fine"), FINE_WORDS) <= FINE_BITS
     more = (rest.where("outside").alias("x").join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                                  & (F.col("x.component") != F.col("y.component")) & near & sized)
+                                                  & (F.col("x.component") != F.col("y.component")) & sized & near & nearer)
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     late = stored(linked(more, docs, percent, shingle_words), "links")

@@ -187,3 +187,14 @@ def kept_columns(df: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, str]:
     """``doc_id``, ``text`` and the columns to pass through, and their schema as text."""
     chosen = df.select("doc_id", "text", *(F.col(c) for c in keep if c not in ("doc_id", "text")))
     return chosen, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields)
+
+
+def remembered(shared: dict, make: Callable[[str], object]) -> object:
+    """``make(shared["definition"])``, made once in each Python worker.
+
+    ``shared`` is the value of a broadcast variable. A worker keeps that value from task to
+    task, and with it what the object has learned, such as the ids of words it has met.
+    """
+    if "object" not in shared:
+        shared["object"] = make(shared["definition"])
+    return shared["object"]

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from astrolake.llm.texts import slices
+from astrolake.llm.texts import remembered, slices
 
 END_ID = 2
 #: Ids after which a shard is closed, at a document's end.
 SHARD_IDS = 1 << 20
 SELECT_STEP = 256
-#: Distinct text pieces whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+#: Distinct text pieces whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_PIECES = 1_000_000
 
 SHARD_SCHEMA = ("part int, start long, doc_ids array<long>, n_ids long, width int, ids binary, "
                 "low_bits int, low binary, high binary, directory binary")
@@ -91,6 +91,8 @@ class EliasFano:
 #: A space between two characters that are no white space begins a new piece for byte-level
 #: pre-tokenizers, so pieces can be encoded one by one.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Letters and then ASCII marks other than an apostrophe: also two pieces.
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class PieceEncoder:
@@ -103,7 +105,8 @@ class PieceEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        self.first: dict[str, bytes] = {}
         opens = np.zeros(max(self.library.get_vocab().values()) + 1, bool)
         opens[[i for t, i in self.library.get_vocab().items() if t[:1] == "Ġ"]] = True
         self.opens = opens
@@ -115,31 +118,58 @@ class PieceEncoder:
         return self.pack(self.library.encode(text, add_special_tokens=False).ids)
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces together: only a piece's first token begins with a space."""
-        joined = [p for p in pieces if "\n" not in p and "<|" not in p and p.isprintable()]
-        for p in pieces.difference(joined):
-            self.known[p] = self._plain(" " + p)
+        """Encode pieces that follow a space. New words are encoded together: only a word's
+        first token begins with a space. A piece that white space surrounds gets no ids."""
+        split = {p: m.groups() for p in pieces if (m := WORD_AND_MARKS.fullmatch(p)) and "<|" not in p}
+        words = {split[p][0] if p in split else p for p in pieces}.difference(self.known)
+        joined = [w for w in words if w.isprintable() and w and "<|" not in w and not w[0].isspace() and not w[-1].isspace()]
+        for w in words.difference(joined):
+            self.known[w] = None if not w or w[0].isspace() or w[-1].isspace() else self._plain(" " + w)
         for at in range(0, len(joined), 20_000):
             part = joined[at:at + 20_000]
             ids = np.array(self.library.encode(" " + " ".join(part), add_special_tokens=False).ids, np.int64)
             cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
             if len(cuts) != len(part) + 1:
-                self.known.update((p, self._plain(" " + p)) for p in part)
+                self.known.update((w, self._plain(" " + w)) for w in part)
                 continue
-            data, w = self.pack(ids), self.width
-            self.known.update(zip(part, (data[a * w:b * w] for a, b in zip(cuts, cuts[1:]))))
+            data, size = self.pack(ids), self.width
+            self.known.update(zip(part, (data[a * size:b * size] for a, b in zip(cuts, cuts[1:]))))
+        for p, (word, marks) in split.items():
+            self.known[p] = self.known[word] + self._first(marks)
+
+    def _first(self, piece: str) -> bytes:
+        """The ids of a piece that no space precedes."""
+        known = self.first.get(piece)
+        if known is None:
+            if len(self.first) > REMEMBERED_PIECES // 10:
+                self.first.clear()
+            known = self.first[piece] = self._plain(piece)
+        return known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian integers of ``width`` bytes."""
-        split = [CUT.split(t) if t else [] for t in texts]
-        known = self.known
-        new = {p for pieces in split for p in pieces[1:] if p not in known}
+        split = [(t or "").split(" ") for t in texts]
+        met = set().union(*(pieces[1:] for pieces in split))
+        new = met.difference(self.known)
         if new:
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-                new = {p for pieces in split for p in pieces[1:]}
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known.clear()
+                new = met
             self._learn(new)
-        return [b"".join([self._plain(s[0]), *[known[p] for p in s[1:]]]) if s else b"" for s in split]
+        return [self._text(t or "", pieces) for t, pieces in zip(texts, split)]
+
+    def _text(self, text: str, pieces: list[str]) -> bytes:
+        known, first = self.known, pieces[0]
+        if len(pieces) == 1:
+            return self._plain(text)
+        if first and not first[-1].isspace():
+            try:
+                return self._first(first) + b"".join([known[p] for p in pieces[1:]])
+            except TypeError:
+                pass
+        # Somewhere white space meets white space: only the other spaces begin a piece.
+        first, *pieces = CUT.split(text)
+        return b"".join([self._plain(first), *(known.get(p) or self._plain(" " + p) for p in pieces)])
 
 
 def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
@@ -149,11 +179,11 @@ def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_
     A null or empty text holds only the end id; repeated rows are written each by itself, next
     to each other; a null ``doc_id`` sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = to_arrow_schema(_parse_datatype_string(SHARD_SCHEMA))
 
     def run(batches):
-        encoder = PieceEncoder(shared.value)
+        encoder = remembered(shared.value, PieceEncoder)
         part, start = TaskContext.get().partitionId(), 0
         end, width = encoder.pack([end_id]), encoder.width
         names, parts, size = [], [], 0
