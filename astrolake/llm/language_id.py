@@ -141,9 +141,14 @@ class ByteTagger:
 def train(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> ByteTagger | None:
     """A network fitted on at most ``rows`` texts of each ``lang``, chosen by a hash of their
     text; ``None`` when no row has both a language and words."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (docs.where("lang is not null and text is not null").select("lang", "text")
-              .withColumn("k", F.row_number().over(order)).where(F.col("k") <= rows).drop("k").toArrow())
+    # Rank hashes, not texts, so that a frequent language moves little data; copies count once.
+    known = (docs.where("lang is not null and text is not null")
+             .select("lang", F.xxhash64("text").alias("code"), "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
+    chosen = (known.select("lang", "code").distinct().withColumn("k", rank)
+              .where(F.col("k") <= rows).select("lang", "code"))
+    sample = (known.join(F.broadcast(chosen), ["lang", "code"]).groupBy("lang", "code")
+              .agg(F.min("text").alias("text")).orderBy("lang", "code").toArrow())
     hasher, words, language = WordHasher("symbols"), [], []
     names = sorted(set(sample["lang"].to_pylist()))
     for name in names:
