@@ -128,9 +128,14 @@ def differing_bits(a: Column, b: Column, words: int = SKETCH_WORDS) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
 
 
-def linked(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents named in ``ids`` (``doc_id``), stored, so that later joins
+    move these and not the whole corpus."""
+    return stored(docs.select("doc_id", "text").join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
+
+
+def linked(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets share at least ``percent`` per cent."""
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b"))
 
@@ -196,7 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
              .join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
              .where(near & sized).select("a", "b"))
     tried = stored(tried, "pairs")
-    links = stored(linked(tried, docs, percent, shingle_words), "links")
+    paired = texts_of(docs, tried.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = stored(linked(tried, paired, percent, shingle_words), "links")
     found = components(links)
 
     # Buckets that still hold several components: members outside the head's one meet the rest.
@@ -205,15 +211,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
              .withColumn("outside", F.col("component") != F.coalesce("head_component", "head")))
     open_buckets = named.where("outside").select("bucket").distinct()
     rest = stored(named.join(open_buckets, "bucket").select("bucket", "id", "component", "outside"), "open")
-    open_texts = docs.select("doc_id", "text").join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    fine = stored(fine_sketches(open_texts.dropDuplicates(["doc_id"]), shingle_words).join(sketches, "id"), "sketches")
+    open_texts = texts_of(docs, rest.select(F.col("id").alias("doc_id")))
+    fine = stored(fine_sketches(open_texts, shingle_words).join(classes.select("id", "sketch", "n_shingles", "bands"), "id"),
+                  "sketches")
     rest = rest.join(fine, "id")
     nearer = differing_bits(F.col("x.fine"), F.col("y.fine"), FINE_WORDS) <= FINE_BITS
+    first_meeting = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")
     more = (rest.where("outside").alias("x").join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                                  & (F.col("x.component") != F.col("y.component")) & sized & near & nearer)
+                                                  & (F.col("x.component") != F.col("y.component")) & sized & near & nearer & first_meeting)
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    late = stored(linked(more, docs, percent, shingle_words), "links")
+    late = stored(linked(more, open_texts, percent, shingle_words), "links")
     if not late.isEmpty():
         found = components(links.unionAll(late))
 
