@@ -125,9 +125,10 @@ class WordTokenizer:
     or line break, so texts are cut there first and each distinct piece is encoded once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
+        self.remembered_words = remembered_words
         parts = json.loads(definition)
         model = parts["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -172,7 +173,7 @@ class WordTokenizer:
         try:
             return b"".join([known[p] for p in pieces])
         except KeyError:
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > self.remembered_words:
                 known.clear()
                 self.words = {"": b""}
                 self.automaton.arcs.clear()
@@ -186,16 +187,17 @@ class WordTokenizer:
         return " ".join(self.labels[ids].tolist())
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text.
 
     ``definition`` is the content of a tokenizer file with ordered merges. Null and empty texts
-    have no ids; repeated rows are encoded alike.
+    have no ids; repeated rows are encoded alike. ``remembered_words`` trades memory (half a
+    kilobyte a word in each Python worker) for time.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def make():
-        tokenizer = remembered(shared.value, WordTokenizer)
+        tokenizer = remembered(shared.value, lambda d: WordTokenizer(d, remembered_words))
 
         def encode(batch):
             ids = [tokenizer.encode(t or "") for t in batch.column(1).to_pylist()]

@@ -24,7 +24,7 @@ UNITS = 12
 #: Bytes read before the network starts afresh inside a very long word.
 SEGMENT = 24
 #: Distinct words whose labels a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 UNDETERMINED = "und"
 
 
@@ -205,4 +205,4 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, keep: tuple[str, ...] =
 
         return run
 
-    return map_texts(chosen, f"{columns if keep else 'doc_id long'}, lang_pred string, score double", make, size=4 << 20)
+    return map_texts(chosen, f"{columns if keep else 'doc_id long'}, lang_pred string, score double", make, size=2 << 20)

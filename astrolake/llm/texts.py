@@ -58,6 +58,8 @@ def map_texts(df: DataFrame, schema: str, make: Callable[[], Callable], texts: t
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type, from_pandas=False)
                      for c, f in zip(columns, arrow)], schema=arrow)
+        # Workers live on for later tasks; what this one took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, out)
 

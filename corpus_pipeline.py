@@ -13,6 +13,9 @@ from astrolake.llm import bpe_automaton, decontaminate, language_id, near_dedup,
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+#: Workers also hold what earlier stages left, so encoding remembers fewer words here.
+REMEMBERED_WORDS = 150_000
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are in no language: without text, or without a letter. A document
@@ -44,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each document."""
-    encoded = bpe_automaton.encode_texts(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    encoded = bpe_automaton.encode_texts(docs, queries.tokenizer_file("word_bpe_49k.json"), REMEMBERED_WORDS)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
