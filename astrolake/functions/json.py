@@ -25,6 +25,21 @@ def _framed(text: Column, first: str, last: str) -> Column:
     return core.startswith(first) & core.endswith(last)
 
 
+def strict_json(text: Column | str) -> Column:
+    """The text parsed to VARIANT when it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows. Inside an array with an
+    end mark, anything that follows breaks the array or moves the mark.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"#end"]')))
+    return _single(whole)
+
+
+def _single(whole: Column) -> Column:
+    marked = F.try_variant_get(whole, "$[1]", "string") == "#end"
+    return F.when(marked & F.try_variant_get(whole, "$[2]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def is_object_text(text: Column | str, parsed: Column) -> Column:
     """True when ``parsed`` (the text's VARIANT) is exactly one JSON object."""
     return parsed.isNotNull() & _framed(_col(text), "{", "}")
@@ -33,14 +48,14 @@ def is_object_text(text: Column | str, parsed: Column) -> Column:
 def json_object(text: Column | str) -> Column:
     """The text parsed to VARIANT when it is exactly one JSON object, else NULL."""
     t = _col(text)
-    v = F.try_parse_json(t)
+    v = strict_json(t)
     return F.when(is_object_text(t, v), v)
 
 
 def json_array(text: Column | str) -> Column:
     """The text parsed to VARIANT when it is exactly one JSON array, else NULL."""
     t = _col(text)
-    v = F.try_parse_json(t)
+    v = strict_json(t)
     return F.when(v.isNotNull() & _framed(t, "[", "]"), v)
 
 
@@ -51,7 +66,9 @@ def parse_once(df, text: str, out: str):
     through, so later predicates and field lookups reuse one parse per row instead of
     each inlining its own.
     """
-    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(out)))))
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"#end"]')))
+    once = df.select("*", F.inline(F.array(F.struct(marked.alias("_whole")))))
+    return once.select("*", F.inline(F.array(F.struct(_single(F.col("_whole")).alias(out))))).drop("_whole")
 
 
 def json_text(v: Column, path: str) -> Column:

@@ -255,6 +255,8 @@ def nearest_tile_per_pixel(requests: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def mosaic_tiles(requests: DataFrame, tiles: DataFrame) -> DataFrame:
     """Every cell of every valid request's grid with the nearest tile's columns."""
+    if tiles.isEmpty():
+        raise ValueError("the image pool is empty: there are no tiles to build a mosaic from")
     cells = materialize(grid_cells(requests))
     best = nearest_colours(cells, tiles)
     chosen = cells.join(best, "rgb").select("request_id", "grid_size", "idx", "source", "id")

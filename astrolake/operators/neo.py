@@ -115,9 +115,13 @@ def approaches(objects: DataFrame) -> DataFrame:
                 "is_sentry_object", "sentry_data"))
 
 
+NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn]a[Nn])\s*$"
+
+
 def _number(text: Column) -> Column:
-    """Number text to DOUBLE; text that is not a number becomes NULL."""
-    return text.try_cast("double")
+    """Number text to DOUBLE; text that is not a decimal number or NaN becomes NULL. A cast
+    alone would also read type suffixes and hexadecimal floats."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def _zero_if_missing(c: Column) -> Column:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,18 +171,25 @@ def daily_run(spark: SparkSession, root: str, start: str | None = None, end: str
     start = start or _today()
     end = end or _today()
     lake = Lake(lake_root or new_work_dir(spark, "lake"))
-    features = materialize(images.image_features(_range_images(spark, root, start, end)))
-    loaders = {"neo": lambda: load_neo(spark, root, lake, start, end),
-               "apod": lambda: load_apod(spark, root, lake, features, start, end),
-               "mars": lambda: load_mars(spark, root, lake, features, start, end)}
-    for feed, load in loaders.items():
-        try:
-            load()
-        except Exception:
-            log.exception("feed %s failed for %s..%s; other feeds continue", feed, start, end)
+    def load_images() -> None:
+        features = materialize(images.image_features(_range_images(spark, root, start, end)))
+        load_apod(spark, root, lake, features, start, end)
+        load_mars(spark, root, lake, features, start, end)
+
+    loads = {"neo": lambda: load_neo(spark, root, lake, start, end), "apod and mars": load_images}
+    failed = {}
+    with ThreadPoolExecutor(len(loads)) as pool:
+        running = {feed: pool.submit(inheritable_thread_target(spark)(load)) for feed, load in loads.items()}
+        for feed, run in running.items():
+            if run.exception() is not None:
+                log.error("feed %s failed for %s..%s", feed, start, end, exc_info=run.exception())
+                failed[feed] = run.exception()
     served = {feed: _served_or_none(spark, lake, feed) for feed in ("apod", "mars", "neo")}
     if served["apod"] is not None and served["mars"] is not None:
         serving.write_pool(serving.image_pool(served["apod"], served["mars"]), lake.path("pool"))
+    if failed:
+        raise RuntimeError(f"feeds failed for {start}..{end}: {', '.join(failed)}; the others are loaded"
+                           ) from next(iter(failed.values()))
     parts = [served[f] if served[f] is not None else _empty_serving(spark, f)
              for f in ("apod", "mars", "neo")]
     unified = serving.unified_view(*parts)
@@ -193,6 +202,8 @@ def landed_span(spark: SparkSession, root: str) -> tuple[str, str]:
     dates = (tables.neo_lines(spark, root).select(F.col("feed_date").alias("d"))
              .unionByName(tables.mars_pages(spark, root).select(F.col("earth_date").alias("d")))
              .unionByName(tables.apod_manifest(spark, root).select(F.col("date").alias("d")))
+             .unionByName(tables.apod_responses(spark, root).where("http_status = 200")
+                          .select(F.explode(F.array("start_date", "end_date")).alias("d")))
              .where(F.try_to_date("d", "yyyy-MM-dd").isNotNull()))
     row = dates.agg(F.min("d"), F.max("d")).first()
     return row[0], row[1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from astrolake.operators import apod, mars
 from astrolake.schemas import PHOTO
-from astrolake.session import materialize
+from astrolake.session import materialize, path_exists
 from astrolake.sources import feeds, storage
 
 RESPONSE_ARCHIVE_SCHEMA = ("url string, http_status int, body string, error string, "
@@ -27,7 +27,15 @@ def land_feeds(spark: SparkSession, start: str, end: str, archive_path: str,
     """Fetch all three feeds for ``[start, end]``, archive every response (failures
     included) by feed and range, and return the landed tables derived from the archive:
     ``responses``, ``apod_responses``, ``neo_lines`` and ``mars_pages``."""
-    fetched = feeds.fetch(feeds.plan_requests(spark, start, end), transport, api_key, parallelism)
+    fetched = materialize(feeds.fetch(feeds.plan_requests(spark, start, end), transport, api_key, parallelism))
+    if path_exists(spark, archive_path):
+        # A failed refetch never takes the place of an answer that is already archived.
+        ranges = ["feed", "start_date", "end_date"]
+        answered = materialize(spark.read.schema(RESPONSE_ARCHIVE_SCHEMA).parquet(archive_path)
+                               .where("http_status = 200").select(*ranges).distinct())
+        good = F.coalesce(F.col("http_status") == 200, F.lit(False))
+        fetched = fetched.where(good).unionByName(fetched.where(~good).join(answered, ranges, "left_anti")
+                                                  .select(*fetched.columns))
     (fetched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "start_date", "end_date").parquet(archive_path))
     responses = (spark.read.schema(RESPONSE_ARCHIVE_SCHEMA).parquet(archive_path)

@@ -48,16 +48,24 @@ def _with_placeholders(df: DataFrame, path: str, date_col: str, start: str | Non
     return rows.unionByName(blanks)
 
 
+def _spread(df: DataFrame, date_col: str) -> DataFrame:
+    """Rows in date order over all shuffle partitions: neighbouring small dates share a task,
+    and a large date is split by a hash of its rows."""
+    plain = [c for c, t in df.dtypes if not any(x in t for x in ("map<", "variant"))]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, F.col(date_col), F.xxhash64(*plain))
+
+
 def write_layer(df: DataFrame, path: str, date_col: str = "date", start: str | None = None,
                 end: str | None = None, mode: str = "replace") -> None:
     """Write ``df`` partitioned by ``date_col``.
 
     ``mode='replace'`` overwrites the dates present and, given ``start`` and ``end``,
     clears stored dates of that range that have no new rows; ``mode='append'`` adds
-    files. Rows are rebalanced on the date so each partition gets few, large files.
+    files. Rows are spread in date order, so many small dates are written by many tasks.
     """
     if mode == "append":
-        (df.withColumn(PLACEHOLDER, F.lit(False)).hint("rebalance", date_col)
+        (_spread(df.withColumn(PLACEHOLDER, F.lit(False)), date_col)
          .write.mode("append").partitionBy(date_col).parquet(path))
         return
     if mode != "replace":
@@ -65,10 +73,10 @@ def write_layer(df: DataFrame, path: str, date_col: str = "date", start: str | N
     if not path_exists(df.sparkSession, path):
         # A new layer has nothing to replace: write it directly, without the staging and
         # per-partition renames of a dynamic overwrite.
-        (df.withColumn(PLACEHOLDER, F.lit(False)).hint("rebalance", date_col)
+        (_spread(df.withColumn(PLACEHOLDER, F.lit(False)), date_col)
          .write.mode("errorifexists").partitionBy(date_col).parquet(path))
         return
-    out = _with_placeholders(df, path, date_col, start, end).hint("rebalance", date_col)
+    out = _spread(_with_placeholders(df, path, date_col, start, end), date_col)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
@@ -89,7 +97,6 @@ def read_layer(spark: SparkSession, path: str, date_col: str = "date",
 
 def write_text_lines(df: DataFrame, path: str, line_col: str, date_col: str) -> None:
     """Newline-delimited text files, one folder per date, replacing the dates written."""
-    (df.select(F.col(line_col).alias("value"), date_col)
-     .hint("rebalance", date_col)
+    (_spread(df.select(F.col(line_col).alias("value"), date_col), date_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).text(path))

@@ -82,3 +82,12 @@ def test_land_download_and_enrich(spark, scratch):
     assert len(gm) == 2 and all(r.average_color_g == 50 for r in gm)
     gn = neo.gold(neo.silver_from_lines(landed["neo_lines"])).collect()
     assert len(gn) == 1 and abs(gn[0].threat_score - 0.1900002) < 1e-12
+
+
+def test_failed_refetch_keeps_the_archived_answer(spark, tmp_path):
+    # The answers are made up for the test.
+    path = str(tmp_path / "archive")
+    good = ingest.land_feeds(spark, "2024-01-01", "2024-01-01", path, transport=lambda *a, **k: (200, "[]"))
+    assert {r.http_status for r in good["responses"].collect()} == {200}
+    again = ingest.land_feeds(spark, "2024-01-01", "2024-01-01", path, transport=lambda *a, **k: (500, "down"))
+    assert {r.http_status for r in again["responses"].collect()} == {200}
