@@ -123,9 +123,9 @@ def fine_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), "id long, fine array<long>", make)
 
 
-def differing_bits(a: Column, b: Column, words: int = SKETCH_WORDS) -> Column:
-    """How many bits of two odd sketches of ``words`` longs differ."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
+def differing_bits(a: Column, b: Column) -> Column:
+    """How many bits of two odd sketches differ."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -215,7 +215,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
     fine = stored(fine_sketches(open_texts, shingle_words).join(classes.select("id", "sketch", "n_shingles", "bands"), "id"),
                   "sketches")
     rest = rest.join(fine, "id")
-    nearer = differing_bits(F.col("x.fine"), F.col("y.fine"), FINE_WORDS) <= FINE_BITS
+    # Written out, 64 terms would make a method too long for the JVM to compile.
+    flipped = F.zip_with("x.fine", "y.fine", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    nearer = F.aggregate(flipped, F.lit(0), lambda n, bits: n + bits) <= FINE_BITS
     first_meeting = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")
     more = (rest.where("outside").alias("x").join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
                                                   & (F.col("x.component") != F.col("y.component")) & sized & near & nearer & first_meeting)
