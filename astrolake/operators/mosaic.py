@@ -5,18 +5,18 @@ Targets are decoded once in Arrow batches; cells and pixels become rows
 sides (at most 2^24 each, whatever the data volume): every pool colour keeps its winning
 tile (smallest source, then smallest numeric id), and every target colour probes the
 pool colours in the 27 cubes around its own cube. A match is exact when its distance is
-within the cube side; colours left unmatched retry with larger cubes, and the last level
-probes every cube, so the answer is always exact. Cells then take their colour's tile by
-an equi-join. No Python runs in the join.
+within the cube side. Colours without one compare whole cubes first, from large to small:
+only pool cubes that may hold a nearer colour than the nearest one known are opened. Cells
+then take their colour's tile by an equi-join. No Python runs in the join.
 """
 
 from __future__ import annotations
 
-from typing import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from astrolake.functions.layout import CANVAS_PX, tile_at, tile_layout
@@ -30,28 +30,15 @@ ship_with_tasks()
 MIN_GRID = 1
 MAX_GRID = 128
 
-# Cubes probed around a colour's own cube on each axis at the searching levels, and the
-# cube side and reach of the last level, which covers every cube so that every colour is
-# matched exactly.
-SEARCH_REACH = 1
-LAST_LEVEL = (64, 3)
-# Growth of the cube side from one level to the next.
-SIDE_GROWTH = 4
-
-
-def search_levels(pool_colours: int) -> list[tuple[int, int]]:
-    """Cube sides for a pool of ``pool_colours`` distinct colours: the first side is near
-    the mean spacing of the pool's colours (the cube root of 2^24 / count), so most
-    target colours find their match at the first level."""
-    spacing = (float(1 << 24) / max(pool_colours, 1)) ** (1.0 / 3.0)
-    side = 4
-    while side < spacing and side < 64:
-        side *= 2
-    levels = []
-    while side < 128:
-        levels.append((side, SEARCH_REACH))
-        side *= SIDE_GROWTH
-    return levels + [LAST_LEVEL]
+# Cube sides of the searches among neighbouring cubes.
+NEAR_SIDES = (4, 16)
+
+# Cube sides of the search for colours that have no pool colour near them: from the whole
+# colour space down to single colours.
+FAR_SIDES = (256, 64, 16, 1)
+
+# Pixels in one batch of rows of a decoded target.
+PIXEL_ROWS = 1 << 16
 
 # Tile sources in the order ties are broken (text order).
 SOURCE_ORDER = ("apod", "mars")
@@ -60,7 +47,7 @@ SOURCE_ORDER = ("apod", "mars")
 PROBE_STEP = 37
 
 TARGET_SCHEMA = ("request_id long, grid_size int, reason string, width int, height int, "
-                 "pixels array<int>, cells array<int>")
+                 "cells array<int>")
 
 
 def pack_rgb(r: Column, g: Column, b: Column) -> Column:
@@ -72,61 +59,62 @@ def _channel(packed: Column, shift: int) -> Column:
     return F.shiftright(packed, shift).bitwiseAND(F.lit(255))
 
 
-def _decode_targets(batches: Iterable[pa.RecordBatch], native: bool, grid: bool
-                    ) -> Iterator[pa.RecordBatch]:
+def _checked(grid_size: int | None, data: bytes | None) -> tuple[str | None, np.ndarray | None]:
+    """Why a request is rejected, or its decoded image."""
+    if grid_size is None or grid_size < MIN_GRID or grid_size > MAX_GRID:
+        return "bad_size", None
+    if not data:
+        return "no_image", None
+    try:
+        return None, decode_png(data)
+    except (UndecodableImage, ValueError, IndexError):
+        return "undecodable", None
+
+
+def _decode_targets(batches: Iterable[pa.RecordBatch], grid: bool) -> Iterator[pa.RecordBatch]:
     out_schema = pa.schema([("request_id", pa.int64()), ("grid_size", pa.int32()),
                             ("reason", pa.string()), ("width", pa.int32()),
-                            ("height", pa.int32()), ("pixels", pa.list_(pa.int32())),
-                            ("cells", pa.list_(pa.int32()))])
+                            ("height", pa.int32()), ("cells", pa.list_(pa.int32()))])
     for batch in batches:
-        ids = batch.column(0).to_pylist()
-        sizes = batch.column(1).to_pylist()
-        images = batch.column(2).to_pylist()
-        reasons, widths, heights, pixels, cells = [], [], [], [], []
-        for n, data in zip(sizes, images):
-            reason, w, h, px, cl = None, None, None, None, None
-            if n is None or n < MIN_GRID or n > MAX_GRID:
-                reason = "bad_size"
-            elif not data:
-                reason = "no_image"
-            else:
-                try:
-                    rgb = decode_png(data)
-                except (UndecodableImage, ValueError, IndexError):
-                    reason = "undecodable"
-                else:
-                    h, w = rgb.shape[:2]
-                    if native:
-                        px = _packed(rgb)
-                    if grid:
-                        cl = _packed(resize(rgb, n, n, "bicubic"))
-            reasons.append(reason)
-            widths.append(w)
-            heights.append(h)
-            pixels.append(px)
-            cells.append(cl)
+        rows = []
+        for request, n, data in zip(*(batch.column(c) for c in range(3))):
+            n = n.as_py()
+            reason, rgb = _checked(n, data.as_py())
+            height, width = (None, None) if rgb is None else rgb.shape[:2]
+            cells = _packed(resize(rgb, n, n, "bicubic")) if grid and rgb is not None else None
+            rows.append((request.as_py(), n, reason, width, height, cells))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(reasons, pa.string()),
-             pa.array(widths, pa.int32()), pa.array(heights, pa.int32()),
-             pa.array(pixels, pa.list_(pa.int32())), pa.array(cells, pa.list_(pa.int32()))],
-            schema=out_schema)
+            [pa.array(list(c), f.type) for c, f in zip(zip(*rows), out_schema)] if rows
+            else [pa.array([], f.type) for f in out_schema], schema=out_schema)
+
+
+def _pixel_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for request, n, data in zip(*(batch.column(c) for c in range(3))):
+            _, rgb = _checked(n.as_py(), data.as_py())
+            packed = _packed(rgb) if rgb is not None else ()
+            for at in range(0, len(packed), PIXEL_ROWS):
+                part = packed[at:at + PIXEL_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(request, len(part)), pa.array(np.arange(at, at + len(part), dtype=np.int32)),
+                     pa.array(part)], names=["request_id", "idx", "rgb"])
 
 
-def _packed(rgb: np.ndarray) -> list:
+def _packed(rgb: np.ndarray) -> np.ndarray:
     flat = rgb.reshape(-1, 3).astype(np.int32)
-    return ((flat[:, 0] << 16) | (flat[:, 1] << 8) | flat[:, 2]).tolist()
+    return (flat[:, 0] << 16) | (flat[:, 1] << 8) | flat[:, 2]
 
 
-def decode_targets(requests: DataFrame, native: bool = False, grid: bool = False) -> DataFrame:
-    """One row per request: its validation ``reason`` (NULL when valid), size and, on
-    request, the native pixels and the ``grid_size`` x ``grid_size`` bicubic cells as
-    packed colours in row-major order."""
-    def run(batches):
-        return _decode_targets(batches, native, grid)
+def _uploads(requests: DataFrame) -> DataFrame:
+    return requests.select(F.col("request_id").cast("long").alias("request_id"),
+                           F.col("grid_size").cast("int").alias("grid_size"), "image")
 
-    return (requests.select("request_id", F.col("grid_size").cast("int").alias("grid_size"),
-                            "image")
-            .mapInArrow(run, TARGET_SCHEMA))
+
+def decode_targets(requests: DataFrame, grid: bool = False) -> DataFrame:
+    """One row per request: its validation ``reason`` (NULL when valid), size and, on
+    request, the ``grid_size`` x ``grid_size`` bicubic cells as packed colours in row-major
+    order."""
+    return _uploads(requests).mapInArrow(lambda batches: _decode_targets(batches, grid), TARGET_SCHEMA)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -137,9 +125,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def target_pixels(requests: DataFrame) -> DataFrame:
     """Every pixel of every valid target at native size: ``(request_id, idx, rgb)``."""
-    t = decode_targets(requests, native=True).where(F.col("reason").isNull())
-    return t.select("request_id", F.posexplode("pixels").alias("idx", "rgb")).select(
-        "request_id", F.col("idx").cast("int").alias("idx"), "rgb")
+    return _uploads(requests).mapInArrow(_pixel_rows, "request_id long, idx int, rgb int")
 
 
 def grid_cells(requests: DataFrame) -> DataFrame:
@@ -195,20 +181,17 @@ def nearest_colours(colours: DataFrame, tiles: DataFrame) -> DataFrame:
                                   F.col("average_color.b")).alias("prgb"),
                          _tie_key(F.col("source"), F.col("id").cast("long")).alias("tie"))
             .groupBy("prgb").agg(F.min("tie").alias("tie")))
-    # Both colour sets are small (at most 2^24 rows) and read once per level, so they
-    # are stored once instead of being recomputed from the images at every level.
+    # Both colour sets are small (at most 2^24 rows) and read once per search, so they
+    # are stored once instead of being recomputed from the images each time.
     pool = materialize(pool)
-    levels = search_levels(pool.count())
     pending = materialize(colours.select("rgb").distinct())
     found = None
-    for side, reach in levels[:-1]:
-        best = materialize(_probe(pending, pool, side, reach))
-        exact = best.where(F.col("d2") <= F.lit((side * reach) ** 2))
+    for side in NEAR_SIDES:
+        best = materialize(_probe(pending, pool, side))
+        exact = best.where(F.col("d2") <= F.lit(side ** 2))
         found = exact if found is None else found.unionByName(exact)
         pending = pending.join(exact.select("rgb"), "rgb", "left_anti")
-    # The last level probes every cube, so nothing is left pending.
-    last = _probe(pending, pool, *levels[-1])
-    final = last if found is None else found.unionByName(last)
+    final = found.unionByName(_search_far(materialize(pending), pool))
     return final.select(
         "rgb", "d2",
         F.element_at(F.array(*[F.lit(s) for s in SOURCE_ORDER]),
@@ -216,9 +199,61 @@ def nearest_colours(colours: DataFrame, tiles: DataFrame) -> DataFrame:
         F.col("tie").bitwiseAND(F.lit(0xFFFFFFFF)).cast("string").alias("id"))
 
 
-def _probe(pending: DataFrame, pool: DataFrame, side: int, reach: int) -> DataFrame:
-    cubes_per_axis = (256 + side - 1) // side
-    offsets = F.sequence(F.lit(-reach), F.lit(reach))
+def _closest(pairs: DataFrame, d2: Column) -> DataFrame:
+    """The smallest ``(d2, tie)`` of each ``rgb``. Squared distances stay below 2^18 and tie
+    keys below 2^40, so one packed long orders by both and its minimum is a plain hash
+    aggregate."""
+    best = pairs.groupBy("rgb").agg(F.min(F.shiftleft(d2.cast("long"), 40) + F.col("tie")).alias("_best"))
+    return best.select("rgb", F.shiftright("_best", 40).alias("d2"),
+                       F.col("_best").bitwiseAND(F.lit((1 << 40) - 1)).alias("tie"))
+
+
+def _squares(per_channel: Callable[[int], Column]) -> Column:
+    return sum((per_channel(shift) * per_channel(shift) for shift in (8, 0)),
+               per_channel(16) * per_channel(16))
+
+
+def _search_far(pending: DataFrame, pool: DataFrame) -> DataFrame:
+    """The nearest pool colour of colours that have none close by.
+
+    Cubes of target colours are paired with cubes of pool colours, named by their smallest
+    corner. No colour of a target cube is further from its nearest pool colour than its
+    furthest corner is from any known pool colour, so pool cubes that begin beyond the least
+    such distance are dropped before the rest is split into smaller cubes.
+    """
+    def corner(colour: str, side: int) -> Column:
+        return F.col(colour).bitwiseAND(F.lit((256 - side) * 0x010101))
+
+    pairs = None
+    for parent, side in zip(FAR_SIDES, FAR_SIDES[1:]):
+        targets = pending.select(corner("rgb", parent).alias("t_parent"), corner("rgb", side).alias("t")).distinct()
+        pools = (pool.groupBy(corner("prgb", parent).alias("p_parent"), corner("prgb", side).alias("p"))
+                 .agg(F.min("prgb").alias("known"), F.min("tie").alias("tie")))
+        if pairs is None:
+            pairs = targets.join(pools, F.col("t_parent") == F.col("p_parent"))
+        else:
+            pairs = (pairs.select(F.col("t").alias("t_parent"), F.col("p").alias("p_parent"))
+                     .join(targets, "t_parent").join(pools, "p_parent"))
+
+        def gap(shift: int) -> Column:
+            apart = F.abs(_channel(F.col("t"), shift) - _channel(F.col("p"), shift))
+            return F.greatest(apart - (side - 1), F.lit(0))
+
+        def furthest(shift: int) -> Column:
+            off = _channel(F.col("t"), shift) - _channel(F.col("known"), shift)
+            return F.greatest(F.abs(off), F.abs(off + (side - 1)))
+
+        if side == 1:
+            return _closest(pairs.withColumnRenamed("t", "rgb").withColumn("d2", _squares(
+                lambda shift: _channel(F.col("rgb"), shift) - _channel(F.col("p"), shift))), F.col("d2"))
+        least = F.min(_squares(furthest)).over(Window.partitionBy("t"))
+        pairs = pairs.withColumn("_least", least).where(_squares(gap) <= F.col("_least"))
+
+
+def _probe(pending: DataFrame, pool: DataFrame, side: int) -> DataFrame:
+    """The nearest pool colour in the 27 cubes around each colour's own."""
+    cubes_per_axis = 256 // side
+    offsets = F.sequence(F.lit(-1), F.lit(1))
 
     def around(shift: int) -> Column:
         own = _cube(F.col("rgb"), side, shift)
@@ -234,16 +269,7 @@ def _probe(pending: DataFrame, pool: DataFrame, side: int, reach: int) -> DataFr
                         _cube(F.col("prgb"), side, 0).alias("pb"))
     pairs = probes.join(keyed, (F.col("cr") == F.col("pr")) & (F.col("cg") == F.col("pg"))
                         & (F.col("cb") == F.col("pb")))
-    dr = _channel(F.col("rgb"), 16) - _channel(F.col("prgb"), 16)
-    dg = _channel(F.col("rgb"), 8) - _channel(F.col("prgb"), 8)
-    db = _channel(F.col("rgb"), 0) - _channel(F.col("prgb"), 0)
-    d2 = (dr * dr + dg * dg + db * db).cast("long")
-    # d2 < 2^18 and the tie key < 2^33, so one packed long orders by (d2, tie) and the
-    # minimum is a plain hash aggregate.
-    packed = F.shiftleft(d2, 40) + F.col("tie")
-    best = pairs.groupBy("rgb").agg(F.min(packed).alias("_best"))
-    return best.select("rgb", F.shiftright("_best", 40).alias("d2"),
-                       F.col("_best").bitwiseAND(F.lit((1 << 40) - 1)).alias("tie"))
+    return _closest(pairs, _squares(lambda shift: _channel(F.col("rgb"), shift) - _channel(F.col("prgb"), shift)))
 
 
 def nearest_tile_per_pixel(requests: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -258,9 +284,10 @@ def mosaic_tiles(requests: DataFrame, tiles: DataFrame) -> DataFrame:
     if tiles.isEmpty():
         raise ValueError("the image pool is empty: there are no tiles to build a mosaic from")
     cells = materialize(grid_cells(requests))
-    best = nearest_colours(cells, tiles)
-    chosen = cells.join(best, "rgb").select("request_id", "grid_size", "idx", "source", "id")
-    return chosen.join(tiles, ["source", "id"]).select(
+    # Colours take their tile's columns first, so a tile that wins most cells is joined once
+    # for each colour and not for each cell.
+    best = nearest_colours(cells, tiles).join(tiles, ["source", "id"])
+    return cells.join(best, "rgb").select(
         "request_id", "idx", "source", "id", "date", "s3_path", "image_url", "average_color",
         "classification", "grid_size")
 

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. When it is unset
-    (a local session), a folder beside the session's warehouse is registered instead.
+    On a cluster this setting must name storage that every executor can reach. When it is
+    unset in a local session, a folder beside the session's warehouse is registered instead.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_astrolake_checkpoints"
         sc.setCheckpointDir(root)

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def register_table(spark: SparkSession, path: str, name: str) -> None:
     """Register the Parquet dataset at ``path`` as external table ``name`` with a merged,
-    inferred schema, and record its partitions. An existing table of that name is kept
-    and refreshed, never dropped."""
+    inferred schema, and record its partitions.
+
+    An existing external table of that name gets a new entry, so it follows the data to a new
+    place and takes new columns; its files stay as they are. A table that owns its files is an
+    error."""
     location = path.replace("'", "\\'")
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') "
-                  f"LOCATION '{location}'")
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} owns its files; register the layer under another name")
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{location}'")
     if _partitioned(spark, name):
         spark.catalog.recoverPartitions(name)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from astrolake.operators.mosaic import (decode_targets, layout, mosaic_tiles, nearest_colours,
-                                        ordered_tiles, tile_pool, validate_requests)
+                                        ordered_tiles, target_pixels, tile_pool, validate_requests)
 from png_writer import encode_png
 
 RNG = np.random.default_rng(11)
@@ -48,6 +49,26 @@ def test_matches_brute_force_sparse_and_dense(spark):
             assert (row.d2, row.source, row.id) == (d2, src, str(tid)), row
 
 
+def test_saturated_targets_and_a_grey_pool(spark):
+    tiles = [("mars", i + 1, i // 2, i // 2, i // 2) for i in range(512)]
+    colours = [r << 16 | g << 8 | b for r in (0, 90, 255) for g in (0, 130, 255) for b in (0, 200, 255)]
+    got = nearest_colours(spark.createDataFrame([(c,) for c in colours], "rgb int"), _tiles(spark, tiles)).collect()
+    assert {r.rgb: (r.d2, r.source, int(r.id)) for r in got} == _brute(colours, tiles)
+
+
+def test_empty_pool_is_an_error(spark):
+    with pytest.raises(ValueError, match="pool is empty"):
+        mosaic_tiles(_requests(spark), _tiles(spark, [("mars", 1, None, 0, 0)]))
+
+
+def test_pixels_of_valid_targets(spark):
+    image = RNG.integers(0, 256, (300, 250, 3), dtype=np.uint8)
+    rows = [(1, 3, bytearray(encode_png(image, 2))), (2, 0, bytearray(encode_png(image, 2))), (3, 2, None)]
+    got = target_pixels(spark.createDataFrame(rows, "request_id long, grid_size int, image binary")).orderBy("idx").collect()
+    want = image.reshape(-1, 3).astype(int) @ [1 << 16, 1 << 8, 1]
+    assert [(r.request_id, r.idx, r.rgb) for r in got] == [(1, i, c) for i, c in enumerate(want.tolist())]
+
+
 def test_ties_go_to_smallest_source_then_id(spark):
     tiles = [("mars", 1, 0, 0, 0), ("apod", 2, 20, 0, 0), ("mars", 3, 20, 0, 0), ("apod", 7, 20, 0, 0)]
     got = nearest_colours(spark.createDataFrame([(10 << 16,)], "rgb int"), _tiles(spark, tiles)).first()

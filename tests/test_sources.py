@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import json
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from astrolake.operators.enrich import enrich_rows
 from astrolake.operators.images import ImageClassifier, image_features
+from astrolake.session import work_root
 from astrolake.sources import archive, feeds, storage
 from astrolake.sources.catalog import register_layers
 from astrolake.sources.layers import read_layer, write_layer
@@ -107,6 +110,22 @@ def test_catalog_registration(spark, scratch):
     assert spark.table("astrolake_test.demo").where("date = '2024-01-02'").count() == 1
 
 
+def test_a_moved_layer_is_read_from_its_new_place(spark, scratch):
+    old, new = (os.path.join(scratch, f"moved-{x}") for x in ("old", "new"))
+    spark.sql("SELECT 1 AS v, DATE'2024-01-01' AS date").write.partitionBy("date").parquet(old)
+    spark.sql("SELECT 2 AS v, 'x' AS w, DATE'2024-01-01' AS date").write.partitionBy("date").parquet(new)
+    for path in (old, new):
+        register_layers(spark, {"moved": path}, "astrolake_test")
+    assert [tuple(r) for r in spark.table("astrolake_test.moved").select("v", "w").collect()] == [(2, "x")]
+    assert spark.read.parquet(old).count() == 1
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_enrich_rows_keeps_rows_on_error(spark):
     df = spark.createDataFrame([(1.0,), (0.0,), (None,)], "x double")
     out = enrich_rows(df, lambda r: {"inv": 1.0 / r["x"]},
