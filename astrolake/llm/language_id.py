@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from astrolake.llm.texts import WordHasher, kept_columns, map_texts
 
 ROWS_PER_LANGUAGE = 250
+#: Parts of a language that are ranked apart while its sample is chosen.
+RANKED_PARTS = 32
 UNITS = 12
 #: Bytes read before the network starts afresh inside a very long word.
 SEGMENT = 24
@@ -144,9 +146,11 @@ def train(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> ByteTagger | None:
     # Rank hashes, not texts, so that a frequent language moves little data; copies count once.
     known = (docs.where("lang is not null and text is not null")
              .select("lang", F.xxhash64("text").alias("code"), "text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
-    chosen = (known.select("lang", "code").distinct().withColumn("k", rank)
-              .where(F.col("k") <= rows).select("lang", "code"))
+    # The smallest of each part first, so that no task ranks a whole frequent language.
+    chosen = known.select("lang", "code").distinct()
+    for group in (["lang", F.pmod("code", F.lit(RANKED_PARTS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("code"))
+        chosen = chosen.withColumn("k", rank).where(F.col("k") <= rows).select("lang", "code")
     sample = (known.join(F.broadcast(chosen), ["lang", "code"]).groupBy("lang", "code")
               .agg(F.min("text").alias("text")).orderBy("lang", "code").toArrow())
     hasher, words, language = WordHasher("symbols"), [], []
