@@ -3,8 +3,8 @@
 The function receives each row as a dict and returns a dict of new fields. It runs on
 executors over Arrow batches; a row whose call raises keeps its fields, gets NULLs for
 the new ones and, with ``keep_errors``, the error text in ``enrichment_error``. The
-output schema is declared, so extra fields the function returns are dropped and missing
-ones are NULL.
+output schema is declared, so extra fields the function returns are dropped, missing ones
+are NULL and a value of another type counts as an error of its row.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def enrich_rows(df: DataFrame, fn: Callable[[dict], dict], fields: StructType,
     if keep_errors:
         extra.append(StructField("enrichment_error", StringType()))
     schema = StructType(list(df.schema.fields) + extra)
-    names = [f.name for f in fields.fields]
+    types = {f.name: _arrow_type(f.dataType) for f in fields.fields}
+    names = list(types)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,6 +38,8 @@ def enrich_rows(df: DataFrame, fn: Callable[[dict], dict], fields: StructType,
             for row in rows:
                 try:
                     got = fn(dict(row)) or {}
+                    for n in names:
+                        pa.scalar(got.get(n), types[n])  # a value of another type is an error of its row
                     err = None
                 except Exception as exc:
                     got, err = {}, f"{type(exc).__name__}: {exc}"
@@ -46,7 +49,7 @@ def enrich_rows(df: DataFrame, fn: Callable[[dict], dict], fields: StructType,
             arrays = [batch.column(i) for i in range(batch.num_columns)]
             out_names = list(batch.schema.names)
             for f in fields.fields:
-                arrays.append(pa.array(added[f.name], type=_arrow_type(f.dataType)))
+                arrays.append(pa.array(added[f.name], type=types[f.name]))
                 out_names.append(f.name)
             if keep_errors:
                 arrays.append(pa.array(errors, pa.string()))

@@ -48,8 +48,7 @@ def flatten(pages: DataFrame) -> DataFrame:
         F.trim(F.col("p.camera.full_name")).alias("camera_full_name"),
         F.col("p.img_src").alias("img_src"),
         F.trim(F.col("p.rover.name")).alias("rover_name"),
-        F.col("p.rover.status").alias("rover_status"),
-        F.col("p.id").alias("_listed_id"))
+        F.col("p.rover.status").alias("rover_status"))
 
 
 def silver(pages: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def silver(pages: DataFrame, manifest: DataFrame) -> DataFrame:
     date (so an id stored under two dates gives two rows)."""
     meta = manifest.select(F.col("id").alias("_mid"), "s3_path")
     return (flatten(pages)
-            .join(meta, F.col("_listed_id") == F.col("_mid"), "left")
+            .join(meta, F.col("photo_id") == F.col("_mid"), "left")
             .select(*SILVER_COLUMNS))
 
 

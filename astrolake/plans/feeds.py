@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars
+from astrolake.session import broadcast_if_small, materialize
 from astrolake.sources import tables
 
 
@@ -42,15 +43,15 @@ def silver_apod_dedup(spark: SparkSession, root: str) -> DataFrame:
 def gold_apod(spark: SparkSession, root: str) -> DataFrame:
     """Silver pictures with the features of their stored image.
 
-    Only the pictures' own images are decoded: the references (at most two per entry,
-    one entry per calendar day) are broadcast into a semi-join with the image store, so
-    the image bytes never shuffle.
+    Only the pictures' own images are decoded. Their references go into a semi-join with the
+    image store and are broadcast when they are measured to be small, so that image bytes
+    don't shuffle.
     """
-    silver = silver_apod(spark, root)
+    silver = materialize(silver_apod(spark, root))
     refs = (silver.select(F.col("s3_path").alias("path"))
             .unionByName(silver.select(F.col("image_url").alias("path")))
             .where(F.col("path").isNotNull() & (F.col("path") != "")).distinct())
-    files = tables.image_files(spark, root).join(F.broadcast(refs), "path", "left_semi")
+    files = tables.image_files(spark, root).join(broadcast_if_small(refs), "path", "left_semi")
     return gold.gold_apod(silver, images.image_features(files))
 
 
@@ -127,7 +128,7 @@ SELECT TRY_CAST(TRY_STRPTIME(l.earth_date, '%Y-%m-%d') AS DATE) AS date,
        TRY_CAST(l.p.camera.id AS INT) AS camera_id,
        trim(l.p.camera.full_name, ' ') AS camera_full_name, l.p.img_src AS img_src,
        trim(l.p.rover.name, ' ') AS rover_name, l.p.rover.status AS rover_status, m.s3_path
-FROM listings l LEFT JOIN mars_manifest m ON l.p.id = m.id
+FROM listings l LEFT JOIN mars_manifest m ON TRY_CAST(l.p.id AS INT) = m.id
 """
 
 MARS_DUPLICATE_PHOTOS_SQL = _MARS_LISTINGS + """

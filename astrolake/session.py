@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -71,6 +72,17 @@ def ship_with_tasks() -> None:
         pass
 
 
+#: Characters of text that a side may hold to be broadcast.
+BROADCAST_CHARS = 32 << 20
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_CHARS):
+    """``df``, a frame of text columns, marked for broadcast if it holds at most ``limit``
+    characters (16 added for each row); a larger one is joined as Spark sees fit."""
+    size = sum((F.coalesce(F.length(c), F.lit(0)) for c in df.columns), F.lit(16))
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared work folder, so
     later branches read stored rows instead of recomputing them (and a lost executor

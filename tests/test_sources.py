@@ -126,6 +126,14 @@ def test_a_cluster_needs_a_shared_work_folder():
         work_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_enrich_rows_reports_values_of_another_type(spark):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    fields = StructType([StructField("y", DoubleType())])
+    out = enrich_rows(df, lambda r: {"y": "much" if r["x"] == 1 else 0.5}, fields, keep_errors=True)
+    rows = {r.x: r for r in out.collect()}
+    assert rows[1].y is None and rows[1].enrichment_error and (rows[2].y, rows[2].enrichment_error) == (0.5, None)
+
+
 def test_enrich_rows_keeps_rows_on_error(spark):
     df = spark.createDataFrame([(1.0,), (0.0,), (None,)], "x double")
     out = enrich_rows(df, lambda r: {"inv": 1.0 / r["x"]},
