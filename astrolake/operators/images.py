@@ -101,20 +101,16 @@ def top_class(logits: np.ndarray, labels: Sequence[str]) -> tuple[list, list]:
     return [labels[i] for i in best], [float(p[r, i]) for r, i in enumerate(best)]
 
 
-def _classify(images: list, classifier: ImageClassifier) -> tuple[list, list]:
-    labels: list = [None] * len(images)
-    confs: list = [None] * len(images)
-    todo = [i for i, im in enumerate(images) if im is not None]
-    for s in range(0, len(todo), classifier.batch_size):
-        chunk = todo[s:s + classifier.batch_size]
-        try:
-            batch = np.stack([classifier_input(images[i]) for i in chunk])
-            got_l, got_c = top_class(np.asarray(classifier.model()(batch)), classifier.labels)
-        except Exception:
-            continue  # a classifier failure blanks only the class
-        for i, lab, conf in zip(chunk, got_l, got_c):
-            labels[i], confs[i] = lab, conf
-    return labels, confs
+def _classify(waiting: dict[int, np.ndarray], classifier: ImageClassifier, labels: list, confs: list) -> None:
+    """Classify the decoded images in ``waiting`` (by row) and let go of them."""
+    try:
+        batch = np.stack([classifier_input(image) for image in waiting.values()])
+        got_l, got_c = top_class(np.asarray(classifier.model()(batch)), classifier.labels)
+    except Exception:
+        got_l, got_c = (), ()  # a classifier failure blanks only the class
+    for i, lab, conf in zip(waiting, got_l, got_c):
+        labels[i], confs[i] = lab, conf
+    waiting.clear()
 
 
 def _feature_batches(batches: Iterable[pa.RecordBatch], with_hash: bool,
@@ -126,7 +122,8 @@ def _feature_batches(batches: Iterable[pa.RecordBatch], with_hash: bool,
         width, height = [None] * n, [None] * n
         r, g, b = [None] * n, [None] * n, [None] * n
         hashes, reasons = [None] * n, [None] * n
-        decoded: list = [None] * n
+        labels, confs = [None] * n, [None] * n
+        waiting: dict[int, np.ndarray] = {}
         for i, data in enumerate(contents):
             if not data:
                 reasons[i] = "empty"
@@ -143,9 +140,11 @@ def _feature_batches(batches: Iterable[pa.RecordBatch], with_hash: bool,
             if with_hash:
                 hashes[i] = perceptual_hash(rgb)
             if classifier is not None:
-                decoded[i] = rgb
-        labels, confs = ([None] * n, [None] * n) if classifier is None else _classify(
-            decoded, classifier)
+                waiting[i] = rgb
+                if len(waiting) == classifier.batch_size:
+                    _classify(waiting, classifier, labels, confs)
+        if waiting:
+            _classify(waiting, classifier, labels, confs)
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(width, pa.int32()),
              pa.array(height, pa.int32()), pa.array(r, pa.int32()), pa.array(g, pa.int32()),

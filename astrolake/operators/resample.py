@@ -45,6 +45,8 @@ def _bilinear(x: np.ndarray) -> np.ndarray:
 FILTERS = {"bicubic": (_bicubic, 2.0), "lanczos": (_lanczos, 3.0), "bilinear": (_bilinear, 1.0)}
 
 _WEIGHTS_CACHE: dict = {}
+# Bytes of weight matrices that a Python worker keeps.
+WEIGHTS_CACHE_BYTES = 64 << 20
 
 
 def weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
@@ -68,7 +70,7 @@ def weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
         if total != 0.0:
             k = k / total
         w[i, lo:hi] = k
-    if len(_WEIGHTS_CACHE) < 4096:
+    if sum(m.nbytes for m in _WEIGHTS_CACHE.values()) + w.nbytes <= WEIGHTS_CACHE_BYTES:
         _WEIGHTS_CACHE[key] = w
     return w
 

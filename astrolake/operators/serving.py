@@ -99,7 +99,8 @@ def image_pool(apod: DataFrame, mars: DataFrame) -> DataFrame:
 
 def write_pool(pool: DataFrame, path: str) -> None:
     """Store the pool range-partitioned and sorted by colour, so colour lookups read few
-    files and row groups (Parquet min/max statistics prune the rest)."""
+    files and row groups (Parquet min/max statistics prune the rest). Rows of one colour, or
+    of none, are split by a hash."""
     channels = ["average_color_r", "average_color_g", "average_color_b"]
-    (pool.repartitionByRange(*channels).sortWithinPartitions(*channels)
+    (pool.repartitionByRange(*channels, F.xxhash64("source", "id")).sortWithinPartitions(*channels)
      .write.mode("overwrite").parquet(path))

@@ -108,13 +108,14 @@ def asteroid_catalog_upsert(spark: SparkSession, root: str, path: str | None = N
     version of the table.
     """
     target = path or new_work_dir(spark, "asteroid-catalog")
-    bronze = bronze_neo(spark, root)
-    span = tables.neo_lines(spark, root).agg(F.min("feed_date"), F.max("feed_date")).first()
+    lines = tables.neo_lines(spark, root)
+    span = lines.agg(F.min("feed_date"), F.max("feed_date")).first()
     if span[0] is None:
-        return asteroids.catalog_view(asteroids.catalog_state(bronze))
+        return asteroids.catalog_view(asteroids.catalog_state(bronze_neo(spark, root)))
     stored = None
     for version, year in enumerate(range(int(span[0][:4]), int(span[1][:4]) + 1)):
-        records = bronze.where(F.year("feed_date") == year)
+        # A filter on the landed text reaches the scan, so a run reads its own year only.
+        records = neo.bronze_records(lines.where(F.col("feed_date").startswith(f"{year:04d}-")))
         incoming = asteroids.catalog_state(records)
         merged = incoming if stored is None else asteroids.merge_catalog_state(stored, incoming)
         merged.write.mode("overwrite").parquet(f"{target}/v{version}")
