@@ -8,8 +8,9 @@ of bits that differ, which is sharpest for very similar pairs. Pairs that the sk
 rule out are compared on their full sets.
 
 No bucket is expanded into all its pairs. First every member is compared with its buckets'
-first members and the links found are joined to components. Only members that their bucket's
-component does not hold yet are then compared with the rest of the bucket.
+first members and the links found are joined to components. Members that their bucket's
+component does not hold yet meet one more member, if possible from that component, and only
+those that stay outside are then compared with the rest of the bucket.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MOST_BITS = 100
 #: The same for the finer sketches of documents whose bucket stays open: 1,024 samples in 4,096
 #: bits. Sets of similarity 0.75 differ in 453 bits on average.
 FINE_SAMPLES, FINE_WORDS, FINE_BITS = 1024, 64, 580
+#: Bits of the filter that keeps rows without a partner out of a shuffle: at most 131,072 longs.
+FILTER_BITS = 1 << 23
 
 
 class Shingler:
@@ -85,10 +88,12 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1])
 
 
-def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: size and identity of its set, band keys and odd sketch."""
+def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool = False) -> DataFrame:
+    """Per document: size and identity of its set, band keys, odd sketch and, if asked for, a
+    finer one."""
     def make():
         shingler, sampler = Shingler(shingle_words), Sampler(BANDS * ROWS)
+        finer = Sampler(FINE_SAMPLES) if fine else None
         band = np.arange(BANDS, dtype=np.uint64)
 
         def sign(batch):
@@ -98,6 +103,7 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
             ids = np.zeros((len(sets), 2), np.int64)
             keys = np.zeros((len(sets), BANDS), np.int64)
             sketch = np.zeros((len(sets), SKETCH_WORDS), np.int64)
+            fines = np.zeros((len(sets), FINE_WORDS), np.int64)
             if len(full):
                 own = [sets[i] for i in full]
                 for i, codes in zip(full, own):
@@ -105,22 +111,14 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
                 samples = sampler.samples(own)
                 keys[full] = mixed(samples.reshape(len(full), BANDS, ROWS).sum(axis=2) + band).view(np.int64)
                 sketch[full] = sampler.sketch(samples, SKETCH_WORDS)
-            return [batch.column(0), sizes, ids[:, 0], ids[:, 1], _lists(keys), _lists(sketch)]
+                if finer:
+                    fines[full] = finer.sketch(finer.samples(own), FINE_WORDS)
+            return [batch.column(0), sizes, ids[:, 0], ids[:, 1], _lists(keys), _lists(sketch)] + [_lists(fines)] * fine
 
         return sign
 
     return map_texts(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_a long, set_b long, "
-                     "bands array<long>, sketch array<long>", make)
-
-
-def fine_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``id`` and a ``fine`` odd sketch of documents that have words."""
-    def make():
-        shingler, sampler = Shingler(shingle_words), Sampler(FINE_SAMPLES)
-        return lambda batch: [batch.column(0), _lists(sampler.sketch(
-            sampler.samples(shingler.sets(batch.column(1))), FINE_WORDS))]
-
-    return map_texts(docs.select("doc_id", "text"), "id long, fine array<long>", make)
+                     "bands array<long>, sketch array<long>" + ", fine array<long>" * fine, make)
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -128,16 +126,38 @@ def differing_bits(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
+def likely(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be in ``wanted`` (one column of keys).
+
+    The keys' hashes set bits of a bitmap of fixed size, which is broadcast, so that most other
+    rows go before a join moves them. With more keys than bits it lets more rows through.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(`{key}`), 64) as int))")
+    bitmap = (wanted.toDF(key).groupBy(F.floor(place / 64).alias("_place")).agg(F.bit_or(bit).alias("_bits")))
+    return (df.withColumn("_place", F.floor(place / 64)).join(F.broadcast(bitmap), "_place")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_place", "_bits"))
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of the documents named in ``ids`` (``doc_id``), stored, so that later joins
     move these and not the whole corpus."""
-    return stored(docs.select("doc_id", "text").join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
+    return stored(likely(docs.select("doc_id", "text"), "doc_id", ids).join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
+
 
+def linked(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets share at least ``percent`` per cent.
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets share at least ``percent`` per cent."""
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b"))
+    One pass over the documents fetches both sides. Texts of ``b`` then travel to their ``a``
+    once; that side's rows are stored without repeats, so a busy ``a`` can be split.
+    """
+    wanted = (pairs.select(F.col("b").alias("doc_id"), F.col("a").alias("partner"))
+              .unionAll(pairs.select(F.col("a").alias("doc_id"), F.lit(None).cast("long")).distinct()))
+    texts = stored(likely(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).join(wanted, "doc_id"), "texts")
+    first = stored(texts.where("partner is null").select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+                   .dropDuplicates(["a"]), "texts")
+    both = (texts.where("partner is not null").select(F.col("partner").alias("a"), F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+            .join(first, "a").select("a", "b", "text_a", "text_b"))
 
     def make():
         shingler = Shingler(shingle_words)
@@ -176,6 +196,18 @@ def components(links: DataFrame) -> DataFrame:
         labels = stored(heard.join(further, "component").select("id", F.least("component", "next").alias("component")), "labels")
 
 
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members (``bucket``, ``id``, ``component``) of buckets that hold several components, and
+    whether they are ``outside`` their head's. Heads have met everybody and are left out."""
+    named = stored(members.where("n > 2 and id <> head").join(found, "id", "left")
+                   .withColumn("component", F.coalesce("component", "id"))
+                   .join(found.toDF("head", "head_component"), "head", "left")
+                   .select("bucket", "id", "component", (F.col("component") != F.coalesce("head_component", "head")).alias("outside")),
+                   "members")
+    parts = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(named.join(parts.where("low <> high").select("bucket"), "bucket"), "open")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -191,8 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
                      "classes")
     members = classes.select("id", F.explode("bands").alias("bucket"))
     buckets = stored(members.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-                     .where("n > 1").select("bucket", "head"), "buckets")
-    members = stored(members.join(buckets, "bucket"), "members")
+                     .where("n > 1"), "buckets")
+    members = stored(likely(members, "bucket", buckets.select("bucket")).join(buckets, "bucket"), "members")
 
     sketches = classes.select("id", "sketch", "n_shingles")
     near = differing_bits(F.col("x.sketch"), F.col("y.sketch")) <= MOST_BITS
@@ -201,29 +233,38 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
              .join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
              .where(near & sized).select("a", "b"))
     tried = stored(tried, "pairs")
-    paired = texts_of(docs, tried.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    links = stored(linked(tried, paired, percent, shingle_words), "links")
+    links = stored(linked(tried, docs, percent, shingle_words), "links")
     found = components(links)
 
-    # Buckets that still hold several components: members outside the head's one meet the rest.
-    named = (members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-             .join(found.toDF("head", "head_component"), "head", "left")
-             .withColumn("outside", F.col("component") != F.coalesce("head_component", "head")))
-    open_buckets = named.where("outside").select("bucket").distinct()
-    rest = stored(named.join(open_buckets, "bucket").select("bucket", "id", "component", "outside"), "open")
+    rest = unsettled(members, found)
     open_texts = texts_of(docs, rest.select(F.col("id").alias("doc_id")))
-    fine = stored(fine_sketches(open_texts, shingle_words).join(classes.select("id", "sketch", "n_shingles", "bands"), "id"),
-                  "sketches")
-    rest = rest.join(fine, "id")
+    fine = stored(signatures(open_texts, shingle_words, fine=True)
+                  .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "fine"), "sketches")
     # Written out, 64 terms would make a method too long for the JVM to compile.
     flipped = F.zip_with("x.fine", "y.fine", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     nearer = F.aggregate(flipped, F.lit(0), lambda n, bits: n + bits) <= FINE_BITS
+    ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+
+    guide = F.min(F.struct("outside", F.xxhash64("id"), "id", "component")).alias("guide")
+    guides = stored(rest.groupBy("bucket").agg(guide).select("bucket", "guide.id", "guide.component"), "guides")
+    # Each outsider tries only the nearest of its guides; what that leaves open is settled below.
+    bits = differing_bits(F.col("x.sketch"), F.col("y.sketch"))
+    slim = fine.select("id", "sketch", "n_shingles")
+    met = (rest.where("outside").alias("x").join(guides.alias("y"), apart).select(F.col("x.id").alias("outsider"), *ordered)
+           .distinct().join(tried, ["a", "b"], "left_anti")
+           .join(slim.alias("x"), F.col("a") == F.col("x.id")).join(slim.alias("y"), F.col("b") == F.col("y.id"))
+           .where(sized & near).groupBy("outsider").agg(F.min(F.struct(bits.alias("bits"), "a", "b")).alias("best"))
+           .select("best.a", "best.b").distinct())
+    met = stored(met, "pairs")
+    links = stored(links.unionAll(linked(met, open_texts, percent, shingle_words)), "links")
+    found = components(links)
+
+    rest = unsettled(members, found).join(fine, "id")
     first_meeting = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")
-    more = (rest.where("outside").alias("x").join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                                  & (F.col("x.component") != F.col("y.component")) & sized & near & nearer & first_meeting)
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    late = stored(linked(more, open_texts, percent, shingle_words), "links")
+    more = (rest.where("outside").alias("x").join(rest.alias("y"), apart & sized & near & nearer & first_meeting)
+            .select(*ordered).distinct().join(tried.unionAll(met), ["a", "b"], "left_anti"))
+    late = stored(linked(stored(more, "pairs"), open_texts, percent, shingle_words), "links")
     if not late.isEmpty():
         found = components(links.unionAll(late))
 
