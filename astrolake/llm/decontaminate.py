@@ -61,20 +61,25 @@ class Seeds:
                     yield int(a), int(places[k])
 
     def passage(self, hashes, first, last, at, place):
-        """The aligned stretch around a hit: (start, words, equal words), or None."""
+        """The longest overlap with an item where a hit aligns it: (start, words, equal words), or None."""
         item = self.item_of[place]
         lo, hi = self.bounds[item], self.bounds[item + 1]
         back, ahead = min(at - first, place - lo), min(last - at, hi - place)
         same = hashes[at - back:at + ahead] == self.hashes[place - back:place + ahead]
         gain = np.concatenate(([0.0], np.cumsum(np.where(same, 1 - self.share, -self.share))))
-        # The stretch with the highest surplus of equal words over the share asked for.
-        low = np.minimum.accumulate(gain)
-        end = int(np.argmax(gain - low))
-        begin = int(np.argmin(gain[:end + 1]))
-        equal = int(same[begin:end].sum())
-        if end - begin < min(self.least, hi - lo) or equal < self.share * (end - begin):
+        # The longest stretch that holds the share asked for: its gain doesn't fall from start to end.
+        highest = np.maximum.accumulate(gain[::-1])[::-1]
+        ends = np.searchsorted(-highest, 1e-9 - gain, "right") - 1
+        begin = int(np.argmax(ends - np.arange(len(gain))))
+        end, least = int(ends[begin]), min(self.least, hi - lo)
+        if end - begin < least:
             return None
-        return at - back + begin, end - begin, equal
+        # Words around a quote that don't agree are no part of it, unless it is too short without.
+        while end - begin > least and not same[end - 1]:
+            end -= 1
+        while end - begin > least and not same[begin]:
+            begin += 1
+        return at - back + begin, end - begin, int(same[begin:end].sum())
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, share: float = 0.75) -> DataFrame:
@@ -111,15 +116,15 @@ def _overlaps(docs: DataFrame, items: list[tuple[int, str]], least: int, share:
 
         def find(batch):
             words = seeds.hasher.words(batch.column(1))
-            b, rows, done = words.bounds, [], {}
+            b, rows, done = words.bounds, [], set()
             for at, place in seeds.hits(words.hashes):
                 doc = int(np.searchsorted(b, at, "right")) - 1
-                key = (doc, at - place)
-                if at < done.get(key, 0):
+                key = (doc, at - place, seeds.item_of[place])
+                if key in done:
                     continue
+                done.add(key)
                 got = seeds.passage(words.hashes, b[doc], b[doc + 1], at, place)
                 if got:
-                    done[key] = got[0] + got[1]
                     rows.append((doc, seeds.ids[seeds.item_of[place]], int(got[0] - b[doc]), got[1], got[2]))
             docs_at, *rest = map(list, zip(*rows)) if rows else ([],) * 5
             return [batch.column(0).take(pa.array(docs_at, pa.int64())), *rest]

@@ -159,6 +159,21 @@ def test_overlaps_with_replaced_words(spark, docs, empty):
     assert decontaminate.find_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_overlaps_of_short_passages(spark):
+    # Item length and replaced places, also at the ends.
+    cases = [(13, (0, 12)), (13, (6,)), (16, (0, 1)), (16, (5, 14, 15)), (16, (0, 8, 15)), (20, (0, 7, 13, 19)), (20, (4, 9, 14, 18))]
+    items = [[f"i{n}w{k}" for k in range(size)] for n, (size, _) in enumerate(cases)]
+    texts = ["before it " + " ".join("new" if k in places else w for k, w in enumerate(item)) + " and after"
+             for item, (_, places) in zip(items, cases)]
+    # Two items in a row, the first only found by a later mask; and too few words of one.
+    texts += [" ".join("new" if k in (2, 8, 14) else w for k, w in enumerate(items[2] + items[3])), " ".join(items[6][:9])]
+    got = decontaminate.find_overlaps(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {*((n, n) for n in range(7)), (7, 2), (7, 3)}
+    assert all(r.n_words >= 13 and r.n_equal >= 0.75 * r.n_words for r in got)
+
+
 def test_toxicity_chain_on_held_out_rows():
     rng = np.random.default_rng(4)
     rows = [np.unique(rng.integers(100, 5000, 50)) for _ in range(1500)]
