@@ -34,7 +34,7 @@ ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣ
 
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+%-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+)"
-    r"|(?P<secret>(?<![0-9A-Za-z])(?=[a-f]{0,31}\d)[0-9a-f]{32,128}(?![0-9A-Za-z]))"
+    r"|(?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z]))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
@@ -42,7 +42,7 @@ ENTITIES = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3})[ .-]\d{3,4}(?:[ .-]?\d{2,4}){1,3}(?!\w))"
     r"|(?P<name>\b(?:" + "|".join(re.escape(t) for g in TITLES.values() for t in g) + r") [^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)")
 #: A text without any of these holds no entity.
-HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|(Mrs?\.|Ms\.|Miss|Mme|Sra?\.|Frau|Herr|Madame|Monsieur|Señora?) "
+HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|(Mrs?\.|Ms\.|Miss|Mme|Sra?\.|Frau|Herr|Madame|Monsieur|Señora?) "
 
 
 class Permuter:
@@ -138,7 +138,9 @@ class Surrogates:
             value = int.from_bytes(bytes(map(int, s.split("."))), "big")
             return ".".join(map(str, self.permute.number(value, 1 << 32, "ip").to_bytes(4, "big")))
         if kind == "secret":
-            return self.permute.text(s, "0123456789abcdef")
+            # Hex digits of the cases that the secret has.
+            letters = "abcdef" * (s != s.upper()) + "ABCDEF" * (s != s.lower())
+            return self.permute.text(s, "0123456789" + (letters or "abcdef"))
         if kind == "card":
             # A valid number stays valid, an invalid one stays as far from valid.
             digits = re.sub(r"\D", "", s)

@@ -110,6 +110,15 @@ def test_surrogates(docs, empty):
     assert surrogates.replace_entities(empty, "a key").count() == 0
 
 
+def test_surrogates_of_secrets_in_any_case(spark):
+    # Made-up secrets; the last has no two digits in a row.
+    secrets = ["9233A8EC" * 5, "9233a8ec" * 5, "9233A8ec" * 4, "A1B2C3D4" * 4]
+    rows = spark.createDataFrame([(i, f'TOKEN = "{s}"') for i, s in enumerate(secrets)], "doc_id long, text string")
+    new = [r.text.split('"')[1] for r in surrogates.replace_entities(rows, "a key").orderBy("doc_id").collect()]
+    assert all(a != b and len(a) == len(b) for a, b in zip(secrets, new))
+    assert re.fullmatch("[0-9A-F]+", new[0]) and re.fullmatch("[0-9A-Fa-f]+", new[2]) and new[0].lower() == new[1]
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
