@@ -32,14 +32,17 @@ TITLES = {"female": ("Mrs.", "Ms.", "Miss", "Frau", "Madame", "Mme", "Señora",
 #: Alphabets that a letter stays in, upper case; lower case follows.
 ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ÄÖÜÉÈÊÀÂÇÑÁÍÓÚ")
 
+#: Numbers run over spaces, but not into an address or another number that begins after one.
+APART = r"(?! (?:(?:\d{1,3}\.){3}\d|\d{3}-\d{2,3}-\d{4}))"
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+%-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z]))"
-    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
+    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?:" + APART + r" ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
-    r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
+    r"|(?P<card>(?<![\d-])\d(?:" + APART + r"[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3})[ .-]\d{3,4}(?:[ .-]?\d{2,4}){1,3}(?!\w))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3})[ .-]\d{3,4}"
+    r"(?:" + APART + r"[ .-]?\d{2,4}){1,3}(?!\w))"
     r"|(?P<name>\b(?:" + "|".join(re.escape(t) for g in TITLES.values() for t in g) + r") [^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)")
 #: A text without any of these holds no entity.
 HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|(Mrs?\.|Ms\.|Miss|Mme|Sra?\.|Frau|Herr|Madame|Monsieur|Señora?) "

@@ -119,6 +119,17 @@ def test_surrogates_of_secrets_in_any_case(spark):
     assert re.fullmatch("[0-9A-F]+", new[0]) and re.fullmatch("[0-9A-Fa-f]+", new[2]) and new[0].lower() == new[1]
 
 
+def test_surrogates_of_numbers_in_a_row():
+    # Made-up numbers; each is an entity of its own.
+    numbers = {"phone": "+1 (826) 555-4081", "card": "4111 1111 1111 1111", "iban": "ES9121000418450200051332"}
+    after = {"ip": "190.137.223.204", "ssn": "123-45-6789", "phone": "826-555-0123"}
+    for kind, number in numbers.items():
+        for other, follower in after.items():
+            text, found = surrogates.Surrogates("a key").replace(f"{number} {follower} end")
+            assert found == [(kind, 0, len(number)), (other, len(number) + 1, len(number) + 1 + len(follower))]
+            assert number not in text and follower not in text
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
