@@ -19,10 +19,11 @@ REMEMBERED_WORDS = 150_000
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are in no language: without text, or without a letter. A document
-    that came without a language gets the one identified."""
+    that came without a language gets the one identified, or none if no document came with one."""
     found = language_id.identify(docs, language_id.train(docs), keep=COLUMNS)
-    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+    identified = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    return (found.where(F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", identified)).select(*COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from astrolake.llm import (bpe_automaton, chat_format, decontaminate, language_id, license_scan, near_dedup, surrogates,
                            token_files, topk_search, toxicity)
 from astrolake.llm.queries import tokenizer_file
@@ -214,3 +215,11 @@ def test_languages_on_held_out_rows(spark, data_dir, docs, empty):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (6, 7, 8))
     assert language_id.identify(empty, tagger).count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    texts = ["Plain words", "日本", "12 - 34", "", None]
+    rows = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_languages(spark, rows, "").collect()
+    assert {(r.doc_id, r.lang) for r in got} == {(0, None), (1, None)}
