@@ -11,6 +11,7 @@ and no text is shuffled.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -40,6 +41,8 @@ NOTICES = {
 }
 
 MAX_TEMPLATE_WORDS = 100_000
+#: What is told of each block.
+BLOCK = ("first_word", "kind", "template", "n_words", "share")
 
 
 def template_words(*groups: dict[str, str]) -> list[str]:
@@ -88,37 +91,45 @@ def corpus_counts(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {words[r.word]: r.n for r in counts.collect()}
 
 
-def best_block(at: np.ndarray, which: np.ndarray, span: int, size: int, need: int, rare: np.ndarray) -> float:
-    """The largest share of a template's ``size`` words that ``span`` consecutive words hold,
-    or 0 when no block holds ``need`` of them. ``at`` and ``which`` are the places of the
+def matching_blocks(at: np.ndarray, which: np.ndarray, span: int, need: int, rare: np.ndarray) -> list[tuple[int, int, int]]:
+    """Every passage where ``span`` consecutive words hold ``need`` different words of a
+    template: (start, end, words held), in reading order. Of blocks that overlap, the fullest
+    and then the shortest stands for the passage. ``at`` and ``which`` are the places of the
     template's words and their numbers; ``rare`` marks the places of its prefix words."""
     anchors = at[rare]
     if len(at) < need or not len(anchors):
-        return 0.0
+        return []
     after = np.searchsorted(anchors, at)
     near = np.minimum(np.abs(anchors[np.minimum(after, len(anchors) - 1)] - at),
                       np.abs(anchors[np.maximum(after - 1, 0)] - at)) < span
     at, which = at[near], which[near]
-    # A block starts at a template word; it cannot win with fewer than ``need`` places in it.
+    # A block starts at a template word and ends with the last one that it didn't hold yet.
     ends = np.searchsorted(at, at + span)
-    best = 0
-    for a in np.flatnonzero(ends - np.arange(len(at)) >= max(need, best + 1)):
-        if ends[a] - a > best:
-            best = max(best, len(set(which[a:ends[a]].tolist())))
-            if best == size:
-                break
-    return best / size if best >= need else 0.0
-
-
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  threshold: float = 0.8) -> DataFrame:
-    """Licenses named or quoted in every whole text of ``docs`` (``doc_id``, ``text``).
-
-    One row per document: ``n_words``; ``n_base``, ``first_word``, ``last_word`` (count,
-    smallest and largest start of the places where a phrase stands; null without one);
-    ``base_labels`` and ``labels`` (distinct, sorted, comma-joined; empty without one) and
-    ``score``, the largest share of a template found in one block of its length. A null or
-    empty text has no words and no labels; repeated rows are scanned each by itself.
+    enough = np.flatnonzero(ends - np.arange(len(at)) >= need)
+    places, numbers, found = at.tolist(), which.tolist(), []
+    for a, end in zip(enough.tolist(), ends[enough].tolist()):
+        held = {}
+        for k in range(a, end):
+            held.setdefault(numbers[k], places[k])
+        if len(held) >= need:
+            found.append((-len(held), max(held.values()) + 1 - places[a], places[a]))
+    passages = []
+    for held, size, start in sorted(found):
+        i = bisect.bisect(passages, (start,))
+        if (i == 0 or passages[i - 1][1] <= start) and (i == len(passages) or start + size <= passages[i][0]):
+            passages.insert(i, (start, start + size, -held))
+    return passages
+
+
+def find_blocks(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                threshold: float = 0.8) -> DataFrame:
+    """Every block of every whole text of ``docs`` (``doc_id``, ``text``) that names or quotes a
+    license.
+
+    One row per document: ``n_words`` and ``blocks``, in reading order, each with its ``kind``
+    (``phrase`` or ``notice``), ``template``, ``first_word``, ``n_words`` and ``share`` of the
+    template's words. A null or empty text has no words and no blocks; repeated rows are scanned
+    each by itself.
     """
     words = template_words(phrases, notices)
     counts = corpus_counts(docs, words)
@@ -147,35 +158,51 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
             full[at] = which
             for i in range(batch.num_rows):
                 p, w = at[lows[i]:lows[i + 1]], which[lows[i]:lows[i + 1]]
-                starts, base, more, score = [], set(), set(), 0.0
+                blocks = []
                 if len(p):
                     for label, parts, anchor in ordered:
                         s = p[w == parts[anchor]] - anchor
                         s = s[(s >= b[i]) & (s + len(parts) <= b[i + 1])]
                         for k, part in enumerate(parts):
                             s = s[full[s + k] == part]
-                        if len(s):
-                            base.add(label)
-                            starts.append(s)
-                            score = 1.0
+                        blocks += [(int(a - b[i]), "phrase", label, len(parts), 1.0) for a in s]
                     for label, span, need, parts in sets:
                         if b[i + 1] - b[i] < need:
                             continue
                         rare = np.isin(w, parts[:len(parts) - need + 1])
                         if rare.any():
                             own = np.isin(w, parts)
-                            share = best_block(p[own], w[own], span, len(parts), need, rare[own])
-                            if share:
-                                more.add(label)
-                                score = max(score, share)
-                places = np.concatenate(starts) - b[i] if starts else ()
-                rows.append((int(b[i + 1] - b[i]), len(places), int(min(places)) if starts else None,
-                             int(max(places)) if starts else None, ",".join(sorted(base)),
-                             ",".join(sorted(base | more)), score))
+                            blocks += [(int(a - b[i]), "notice", label, int(end - a), held / len(parts))
+                                       for a, end, held in matching_blocks(p[own], w[own], span, need, rare[own])]
+                rows.append((int(b[i + 1] - b[i]), [dict(zip(BLOCK, x)) for x in sorted(blocks)]))
             return [batch.column(0), *map(list, zip(*rows))]
 
         return scan
 
     return map_texts(docs.select("doc_id", "text"),
-                     "doc_id long, n_words long, n_base long, first_word long, last_word long, "
-                     "base_labels string, labels string, score double", make)
+                     "doc_id long, n_words long, blocks array<struct<first_word:long,kind:string,template:string,"
+                     "n_words:long,share:double>>", make)
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                  threshold: float = 0.8) -> DataFrame:
+    """Licenses named or quoted in every whole text of ``docs``, summed up from its blocks.
+
+    One row per document: ``n_words``; ``n_base``, ``first_word``, ``last_word`` (count,
+    smallest and largest start of the places where a phrase stands; null without one);
+    ``base_labels`` and ``labels`` (distinct, sorted, comma-joined; empty without one) and
+    ``score``, the largest share of a template found in one block of its length.
+    """
+    def each(blocks, field):
+        return F.transform(blocks, lambda b: b[field])
+
+    def labels(blocks):
+        return F.array_join(F.array_sort(F.array_distinct(each(blocks, "template"))), ",")
+
+    blocks = F.col("blocks")
+    base = F.filter(blocks, lambda b: b["kind"] == "phrase")
+    return find_blocks(docs, phrases, notices, threshold).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(each(base, "first_word")).alias("first_word"), F.array_max(each(base, "first_word")).alias("last_word"),
+        labels(base).alias("base_labels"), labels(blocks).alias("labels"),
+        F.coalesce(F.array_max(each(blocks, "share")), F.lit(0.0)).alias("score"))

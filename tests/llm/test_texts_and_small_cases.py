@@ -46,6 +46,16 @@ def test_licenses(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_blocks(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    text = f"{notice} {notice} some other words, then: licensed under the Apache License version 2"
+    got = license_scan.find_blocks(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
+    found = {r.doc_id: [(b.template, b.first_word, b.n_words, b.share) for b in r.blocks] for r in got}
+    assert [b for b in found[1] if b[0] == "apache-notice"] == [
+        ("apache-notice", 0, 8, 1.0), ("apache-notice", 8, 8, 1.0), ("apache-notice", 20, 7, 0.875)]
+    assert [b[1] for b in found[1] if b[0] == "apache"] == [3, 11, 23] and found[2] == []
+
+
 def test_near_duplicates(docs, empty):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [got[i].component_id for i in range(1, 9)] == [1, 1, 1, 4, 4, 6, 7, 8]
