@@ -40,6 +40,10 @@ NOTICES = {
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license",
 }
 
+#: Words that tell one license from another with nearly the same notice. A block must hold those
+#: of its template, and none of the others.
+TELLING = ("affero", "apache", "gnu", "lesser", "library", "mozilla", "nc", "nd", "organization", "sa")
+
 MAX_TEMPLATE_WORDS = 100_000
 #: What is told of each block.
 BLOCK = ("first_word", "kind", "template", "n_words", "share")
@@ -91,11 +95,13 @@ def corpus_counts(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {words[r.word]: r.n for r in counts.collect()}
 
 
-def matching_blocks(at: np.ndarray, which: np.ndarray, span: int, need: int, rare: np.ndarray) -> list[tuple[int, int, int]]:
+def matching_blocks(at: np.ndarray, which: np.ndarray, span: int, need: int, rare: np.ndarray,
+                    telling: set[int], foreign: np.ndarray) -> list[tuple[int, int, int]]:
     """Every passage where ``span`` consecutive words hold ``need`` different words of a
     template: (start, end, words held), in reading order. Of blocks that overlap, the fullest
     and then the shortest stands for the passage. ``at`` and ``which`` are the places of the
-    template's words and their numbers; ``rare`` marks the places of its prefix words."""
+    template's words and their numbers; ``rare`` marks the places of its prefix words. A block
+    holds all words of ``telling`` and ends before the next place in ``foreign``."""
     anchors = at[rare]
     if len(at) < need or not len(anchors):
         return []
@@ -104,14 +110,15 @@ def matching_blocks(at: np.ndarray, which: np.ndarray, span: int, need: int, rar
                       np.abs(anchors[np.maximum(after - 1, 0)] - at)) < span
     at, which = at[near], which[near]
     # A block starts at a template word and ends with the last one that it didn't hold yet.
-    ends = np.searchsorted(at, at + span)
+    stops = np.append(foreign, at[-1:] + span)[np.searchsorted(foreign, at)]
+    ends = np.searchsorted(at, np.minimum(at + span, stops))
     enough = np.flatnonzero(ends - np.arange(len(at)) >= need)
     places, numbers, found = at.tolist(), which.tolist(), []
     for a, end in zip(enough.tolist(), ends[enough].tolist()):
         held = {}
         for k in range(a, end):
             held.setdefault(numbers[k], places[k])
-        if len(held) >= need:
+        if len(held) >= need and telling <= held.keys():
             found.append((-len(held), max(held.values()) + 1 - places[a], places[a]))
     passages = []
     for held, size, start in sorted(found):
@@ -122,16 +129,17 @@ def matching_blocks(at: np.ndarray, which: np.ndarray, span: int, need: int, rar
 
 
 def find_blocks(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                threshold: float = 0.8) -> DataFrame:
+                threshold: float = 0.8, telling: tuple[str, ...] = TELLING) -> DataFrame:
     """Every block of every whole text of ``docs`` (``doc_id``, ``text``) that names or quotes a
     license.
 
     One row per document: ``n_words`` and ``blocks``, in reading order, each with its ``kind``
     (``phrase`` or ``notice``), ``template``, ``first_word``, ``n_words`` and ``share`` of the
-    template's words. A null or empty text has no words and no blocks; repeated rows are scanned
+    template's words. A notice's block holds the share ``threshold`` of its template's words and,
+    of the words in ``telling``, exactly those of the template. A null or empty text has no words and no blocks; repeated rows are scanned
     each by itself.
     """
-    words = template_words(phrases, notices)
+    words = template_words(phrases, notices, {"telling": " ".join(telling)})
     counts = corpus_counts(docs, words)
     rank = {w: r for r, w in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
     number = {w: i for i, w in enumerate(words)}
@@ -144,7 +152,8 @@ def find_blocks(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dic
     for label, text in sorted(notices.items()):
         parts = sorted(set(text.split()), key=rank.get)
         need = math.ceil(threshold * len(parts) - 1e-9)
-        sets.append((label, len(text.split()), need, [number[w] for w in parts]))
+        sets.append((label, len(text.split()), need, [number[w] for w in parts],
+                     {number[w] for w in telling if w in parts}, [number[w] for w in telling if w not in parts]))
 
     def make():
         finder = _Finder(words)
@@ -166,14 +175,15 @@ def find_blocks(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dic
                         for k, part in enumerate(parts):
                             s = s[full[s + k] == part]
                         blocks += [(int(a - b[i]), "phrase", label, len(parts), 1.0) for a in s]
-                    for label, span, need, parts in sets:
+                    for label, span, need, parts, told, others in sets:
                         if b[i + 1] - b[i] < need:
                             continue
                         rare = np.isin(w, parts[:len(parts) - need + 1])
                         if rare.any():
                             own = np.isin(w, parts)
                             blocks += [(int(a - b[i]), "notice", label, int(end - a), held / len(parts))
-                                       for a, end, held in matching_blocks(p[own], w[own], span, need, rare[own])]
+                                       for a, end, held in matching_blocks(p[own], w[own], span, need, rare[own],
+                                                                           told, p[np.isin(w, others)])]
                 rows.append((int(b[i + 1] - b[i]), [dict(zip(BLOCK, x)) for x in sorted(blocks)]))
             return [batch.column(0), *map(list, zip(*rows))]
 

@@ -56,6 +56,20 @@ def test_license_blocks(spark):
     assert [b[1] for b in found[1] if b[0] == "apache"] == [3, 11, 23] and found[2] == []
 
 
+def test_licenses_told_apart_by_one_word(spark):
+    labels = {
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "Licensed under CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC-SA 4.0": "cc-by",
+        "This library is licensed under the GNU General Public License, version 2": "gpl,gpl-notice",
+        "Licensed under the GNU Lesser General Public License, version 3": "",
+        "Licensed under the GNU Affero General Public License, version 3": "",
+        "Licensed under the Other License, Version 2.0": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(labels)), "doc_id long, text string")
+    got = license_scan.scan_licenses(rows).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(labels.values())
+
+
 def test_near_duplicates(docs, empty):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [got[i].component_id for i in range(1, 9)] == [1, 1, 1, 4, 4, 6, 7, 8]
