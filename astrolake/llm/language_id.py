@@ -161,9 +161,10 @@ def train(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> ByteTagger | None:
         _, first, counts = np.unique(found.hashes, return_index=True, return_counts=True)
         # A word counts as often as it stands there, up to the square root.
         for i, c in zip(first, np.sqrt(counts).astype(int)):
-            text = found.data[found.starts[i]:found.ends[i]][:SEGMENT]
-            words += [text] * c
-            language += [names.index(name)] * c
+            text = found.data[found.starts[i]:found.ends[i]]
+            segments = [text[k:k + SEGMENT] for k in range(0, len(text), SEGMENT)] * c
+            words += segments
+            language += [names.index(name)] * len(segments)
     if not words:
         return None
     tagger = ByteTagger(names)

@@ -241,6 +241,13 @@ def test_languages_on_held_out_rows(spark, data_dir, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_languages_differ_late_in_long_words(spark):
+    rows = spark.createDataFrame([("日" * 8 + tail * n, lang) for n in range(8, 40) for tail, lang in (("本", "a"), ("語", "b"))],
+                                 "text string, lang string").selectExpr("monotonically_increasing_id() doc_id", "*")
+    found = language_id.identify(rows, language_id.train(rows), keep=("lang",))
+    assert found.where("lang = lang_pred").count() == 64
+
+
 def test_documents_stay_when_none_has_a_language(spark):
     texts = ["Plain words", "日本", "12 - 34", "", None]
     rows = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)],
