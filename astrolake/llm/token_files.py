@@ -238,3 +238,23 @@ def read_documents(spark: SparkSession, path: str, ids: bool = True) -> DataFram
     names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:5 if ids else 4]
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * ids
     return shards.mapInArrow(run, schema)
+
+
+def fetch_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` (with the end id) of chosen documents. Only their own boundaries are
+    looked up. Documents written more than once come back as often; unknown ones give no row."""
+    wanted = set(doc_ids)
+    shards = (spark.read.schema(SHARD_SCHEMA).parquet(path)
+              .where(F.arrays_overlap("doc_ids", F.lit(sorted(wanted)).cast("array<bigint>"))))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["directory"])
+                values = np.frombuffer(row["ids"], f"<u{row['width']}")
+                chosen = [i for i, name in enumerate(row["doc_ids"]) if name in wanted]
+                ids = [values[ends.select(i - 1) if i else 0:ends.select(i)].astype(np.int32) for i in chosen]
+                yield pa.RecordBatch.from_arrays([pa.array([row["doc_ids"][i] for i in chosen], pa.int64()),
+                                                  pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+
+    return shards.mapInArrow(run, "doc_id long, ids array<int>")

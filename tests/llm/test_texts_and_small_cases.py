@@ -167,6 +167,9 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids + [2]
         assert (r.start, list(r.ids)) == (at, ids) and r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
+    for chosen in ([1, 4, 7, 12, 999], []):
+        some = token_files.fetch_documents(spark, str(tmp_path / "ids"), chosen).collect()
+        assert sorted((r.doc_id, r.ids) for r in some) == [(r.doc_id, r.ids) for r in rows if r.doc_id in chosen]
 
 
 def test_elias_fano():
