@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolake.llm import (bpe_automaton, decontaminate, language_id, license_scan, near_dedup, surrogates, texts,
-                           token_files, topk_search, toxicity)
+from astrolake.llm import (bpe_automaton, decontaminate, language_id, license_scan, near_dedup, source_audit, surrogates,
+                           texts, token_files, topk_search, toxicity, whitening)
 from astrolake.session import new_work_dir
 
 #: Key of the surrogates when the caller names none; set SURROGATE_KEY to keep them secret.
@@ -86,3 +86,14 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = texts.read(spark, root, "documents", "doc_id", "text", "lang")
     found = language_id.identify(docs, language_id.train(learning_rows(docs)))
     return found.select("doc_id", F.expr("crc32(cast(doc_id as string)) % 4 = 2").alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its first four principal components, each scaled to variance 1."""
+    vectors = texts.read(spark, root, "embeddings", F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
+    return whitening.whiten(vectors).withColumnRenamed("id", "vec_id")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.audit_sources(texts.read(spark, root, "documents", "text", "lang", "source"))
