@@ -14,7 +14,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars, neo, serving
@@ -47,15 +47,16 @@ def _text_range(c, start: str, end: str):
     return (c >= F.lit(start)) & (c <= F.lit(end))
 
 
-def _audited(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """``df`` with a row count collected while it is written (no extra action)."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def _log_counts(feed: str, bronze: DataFrame, silver: DataFrame) -> None:
+    """Log how many rows a feed's run carried; both frames are stored, so counting is cheap."""
+    log.info("feed %s rows: bronze %d, silver %d", feed, bronze.count(), silver.count())
 
 
-def _log_counts(feed: str, **observed: Observation) -> None:
-    counts = {k: o.get.get("rows") for k, o in observed.items()}
-    log.info("feed %s rows: %s", feed, counts)
+def _range_manifest(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Manifest rows of the photos that the range's pages list, whatever date they were stored under."""
+    pages = tables.mars_pages(spark, root).where(_text_range(F.col("earth_date"), start, end))
+    listed = mars.listings(pages).select(F.col("p.id").alias("id")).distinct()
+    return tables.mars_manifest(spark, root).join(listed, "id", "left_semi")
 
 
 def _range_images(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
@@ -68,9 +69,7 @@ def _range_images(spark: SparkSession, root: str, start: str, end: str) -> DataF
     manifest_refs = (
         tables.apod_manifest(spark, root).where(_text_range(F.col("date"), start, end))
         .select(F.col("s3_path").alias("path"))
-        .unionByName(tables.mars_manifest(spark, root)
-                     .where(_text_range(F.col("earth_date"), start, end))
-                     .select(F.col("s3_path").alias("path"))))
+        .unionByName(_range_manifest(spark, root, start, end).select(F.col("s3_path").alias("path"))))
     entries = apod.bronze_entries(tables.apod_responses(spark, root).where(
         archive.in_range("start_date", "end_date", start, end)))
     url_refs = entries.where(_text_range(F.col("date"), start, end)).select(
@@ -84,16 +83,15 @@ def load_neo(spark: SparkSession, root: str, lake: Lake, start: str, end: str) -
     """NEO lines of feed dates in range -> bronze, quarantine, silver, gold, serving."""
     lines = (tables.neo_lines(spark, root).select("feed_date", "line", "landed_at")
              .where(_text_range(F.col("feed_date"), start, end)))
-    write_layer(neo.quarantine(lines), lake.path("quarantine", "neo"), "feed_date", start, end)
-    bronze, bronze_rows = _audited(materialize(neo.bronze_records(lines)), "neo_bronze")
+    write_layer(materialize(neo.quarantine(lines)), lake.path("quarantine", "neo"), "feed_date", start, end)
+    bronze = materialize(neo.bronze_records(lines))
     write_layer(bronze, lake.path("bronze", "neo"), "feed_date", start, end)
-    silver, silver_rows = _audited(
-        materialize(neo.silver(neo.approaches(neo.parse_objects(bronze)))), "neo_silver")
+    silver = materialize(neo.silver(neo.approaches(neo.parse_objects(bronze))))
     write_layer(silver, lake.path("silver", "neo"), "date", start, end)
-    _log_counts("neo", bronze=bronze_rows, silver=silver_rows)
-    g = neo.gold(silver)
+    g = materialize(neo.gold(silver))
     write_layer(g, lake.path("gold", "neo"), "date", start, end)
     write_layer(g, lake.path("serving", "neo"), "date", start, end)
+    _log_counts("neo", bronze, silver)
 
 
 def load_apod(spark: SparkSession, root: str, lake: Lake, features: DataFrame, start: str,
@@ -116,20 +114,21 @@ def load_apod(spark: SparkSession, root: str, lake: Lake, features: DataFrame, s
     g = materialize(g)
     write_layer(g, lake.path("gold", "apod"), "entry_date", start, end)
     write_layer(g, lake.path("serving", "apod"), "entry_date", start, end)
+    _log_counts("apod", bronze, silver)
 
 
 def load_mars(spark: SparkSession, root: str, lake: Lake, features: DataFrame, start: str,
               end: str) -> None:
     """Rover pages of earth dates in range -> bronze photos, silver, gold and serving."""
     pages = tables.mars_pages(spark, root).where(_text_range(F.col("earth_date"), start, end))
-    manifest = tables.mars_manifest(spark, root).where(
-        _text_range(F.col("earth_date"), start, end))
-    write_layer(mars.bronze_photos(pages), lake.path("bronze", "mars"), "earth_date", start, end)
-    silver = materialize(mars.silver(pages, manifest))
+    bronze = materialize(mars.bronze_photos(pages))
+    write_layer(bronze, lake.path("bronze", "mars"), "earth_date", start, end)
+    silver = materialize(mars.silver(pages, _range_manifest(spark, root, start, end)))
     write_layer(silver, lake.path("silver", "mars"), "date", start, end)
     g = materialize(gold.gold_mars(silver, features))
     write_layer(g, lake.path("gold", "mars"), "date", start, end)
     write_layer(g, lake.path("serving", "mars"), "date", start, end)
+    _log_counts("mars", bronze, silver)
 
 
 def serving_table(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
@@ -201,9 +200,7 @@ def landed_span(spark: SparkSession, root: str) -> tuple[str, str]:
     """The first and last date found in the landed feeds (two values, aggregated by Spark)."""
     dates = (tables.neo_lines(spark, root).select(F.col("feed_date").alias("d"))
              .unionByName(tables.mars_pages(spark, root).select(F.col("earth_date").alias("d")))
-             .unionByName(tables.apod_manifest(spark, root).select(F.col("date").alias("d")))
-             .unionByName(tables.apod_responses(spark, root).where("http_status = 200")
-                          .select(F.explode(F.array("start_date", "end_date")).alias("d")))
+             .unionByName(apod.response_entries(tables.apod_responses(spark, root)).select(F.col("date").alias("d")))
              .where(F.try_to_date("d", "yyyy-MM-dd").isNotNull()))
     row = dates.agg(F.min("d"), F.max("d")).first()
     return row[0], row[1]

@@ -71,3 +71,20 @@ def test_daily_run_over_the_span_equals_the_unified_view(spark, data_dir):
     view = serving_jobs.unified_view(spark, root).select(*cols)
     assert run.count() == view.count() > 0
     assert run.exceptAll(view).count() == 0 and view.exceptAll(run).count() == 0
+
+
+def test_one_day_equals_that_day_of_a_longer_run(spark, data_dir, scratch):
+    """Also for a day without asteroid lines, on a new lake, with photos stored under other dates."""
+    from astrolake.plans import feeds
+
+    root = os.path.join(data_dir, "sf0.01")
+    days = {r[0] for r in spark.read.parquet(f"{root}/neo_lines.parquet").select("feed_date").distinct().collect()}
+    silver = feeds.silver_mars(spark, root).groupBy("date").count().collect()
+    quiet = [(r["count"], r["date"].isoformat()) for r in silver if r["date"].isoformat() not in days]
+    rows, day = max(quiet)
+    lake = os.path.join(scratch, "lake-day")
+    got = daily.daily_run(spark, root, day, day, lake)
+    expected = feeds.silver_mars(spark, root).where(F.col("date") == day).select("photo_id", "s3_path")
+    photos = got.where("source = 'mars'").select("photo_id", "s3_path")
+    assert photos.count() == rows > 0
+    assert photos.exceptAll(expected).count() == 0 and expected.exceptAll(photos).count() == 0
