@@ -7,6 +7,9 @@
 * ``apod_manifest``   one stored picture-of-the-day image
 * ``image_files``     stored image objects, shaped like a binary-file listing
 * ``mosaic_requests`` one request for a photo mosaic of an uploaded image
+* ``labelled_images`` pictures whose scene is known
+* ``feed_answers``    one recorded answer of a feed for each attempt of a request
+* ``web_images``      the recorded answer of an image host for each URL
 
 Columns are selected explicitly by the jobs, so Parquet scans read only what they use.
 """
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = (
     "neo_lines", "mars_pages", "mars_manifest", "apod_responses", "apod_manifest",
-    "image_files", "mosaic_requests",
+    "image_files", "mosaic_requests", "labelled_images", "feed_answers", "web_images",
 )
 
 
@@ -56,3 +59,15 @@ def image_files(spark: SparkSession, root: str) -> DataFrame:
 
 def mosaic_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "mosaic_requests")
+
+
+def labelled_images(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "labelled_images")
+
+
+def feed_answers(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_answers")
+
+
+def web_images(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "web_images")
