@@ -194,3 +194,13 @@ def attach_features(rows: DataFrame, features: DataFrame, ref: str) -> DataFrame
     return (rows.withColumn("_ref_key", key)
             .join(feats, F.col("_ref_key") == F.col("_fpath"), "left")
             .drop("_ref_key", "_fpath"))
+
+
+def without_features(rows: DataFrame, features: DataFrame, ref: str) -> DataFrame:
+    """The rows that :func:`attach_features` leaves without features, and why, as ``error``:
+    ``no_reference``, ``not_found`` (no such file), ``empty`` or ``undecodable``."""
+    files = features.select(F.col("path").alias("_fpath"), "reason", F.col("average_color_r").isNotNull().alias("_good"))
+    referring = rows.where(F.col(ref).isNotNull()).join(files, F.col(ref) == F.col("_fpath"), "left")
+    error = F.when(F.col("_fpath").isNull(), F.lit("not_found")).otherwise(F.col("reason"))
+    return (referring.where(~F.coalesce("_good", F.lit(False))).select(*rows.columns, error.alias("error"))
+            .unionByName(rows.where(F.col(ref).isNull()).withColumn("error", F.lit("no_reference"))))

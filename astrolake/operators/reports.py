@@ -163,3 +163,16 @@ def image_links(pool: DataFrame) -> DataFrame:
     """Bucket, key and public HTTPS link of each pool image's object URI."""
     return pool.select("source", "id", s3_bucket("s3_path").alias("bucket"),
                        s3_key("s3_path").alias("key"), s3_to_https("s3_path").alias("https_url"))
+
+
+def daily_digest(view: DataFrame) -> DataFrame:
+    """One row per date of the unified ``view``: the picture's title (the smallest of several), distinct
+    rover photos and asteroids, the closest approach, and the asteroid with the highest threat score
+    (the smallest id of equal ones). Rows without a date are left out; repeated rows change nothing."""
+    miss, score = F.col("miss_distance_km"), F.col("threat_score")
+    top = F.min(F.when(score.isNotNull(), F.struct((-score).alias("minus"), "asteroid_id")))
+    return (view.where("date is not null").groupBy("date")
+            .agg(F.min("title").alias("title"), F.countDistinct("photo_id").alias("photos"),
+                 F.countDistinct("asteroid_id").alias("asteroids"), F.min(F.when(miss > 0, miss)).alias("closest_km"),
+                 F.max(score).alias("top_threat"), top.alias("top"))
+            .select("date", "title", "photos", "asteroids", "closest_km", "top_threat", F.col("top.asteroid_id").alias("top_asteroid_id")))

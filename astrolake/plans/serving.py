@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from astrolake.functions.urls import image_ref
 from astrolake.operators import apod, gold, images, mars, neo, reports, serving
 from astrolake.plans import feeds
 from astrolake.plans import neo as neo_jobs
@@ -27,9 +29,9 @@ class Gold:
         return self._features
 
     def apod(self) -> DataFrame:
-        """Gold pictures; only the pictures' own images are decoded (see
-        :func:`astrolake.plans.feeds.gold_apod`)."""
-        return feeds.gold_apod(self.spark, self.root)
+        """Gold pictures. Jobs that read nothing else use :func:`astrolake.plans.feeds.gold_apod`,
+        which decodes only the pictures' own images."""
+        return gold.gold_apod(feeds.silver_apod(self.spark, self.root), self.features)
 
     def mars(self) -> DataFrame:
         """Gold rover photos."""
@@ -51,7 +53,7 @@ def _served(gold_rows: DataFrame) -> DataFrame:
 
 def serving_apod(spark: SparkSession, root: str) -> DataFrame:
     """Gold pictures with a table-wide integer id."""
-    return _served(Gold(spark, root).apod()).select(*serving.APOD_SERVING)
+    return _served(feeds.gold_apod(spark, root)).select(*serving.APOD_SERVING)
 
 
 def serving_mars(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +93,25 @@ def rover_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def apod_trends(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard: pictures per month and media type with their mean colour."""
-    return reports.apod_trends(Gold(spark, root).apod())
+    return reports.apod_trends(feeds.gold_apod(spark, root))
+
+
+def enrichment_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Served pictures and rover photos without image features, each with the reason."""
+    features = Gold(spark, root).features
+    pictures = feeds.silver_apod(spark, root).withColumn("image_ref", image_ref("s3_path", "image_url"))
+    photos = feeds.silver_mars(spark, root).withColumn("image_ref", image_ref("s3_path"))
+    columns = ["source", "date", "photo_id", "image_ref", "error"]
+    return (images.without_features(pictures, features, "image_ref")
+            .select(F.lit("apod").alias("source"), "date", F.lit(None).cast("int").alias("photo_id"), "image_ref", "error")
+            .unionByName(images.without_features(photos, features, "image_ref")
+                         .withColumn("source", F.lit("mars")).select(*columns)))
+
+
+def daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day with its picture, rover photos and asteroids."""
+    return reports.daily_digest(serving.unified_view(
+        feeds.silver_apod(spark, root), feeds.silver_mars(spark, root), Gold(spark, root).neo()))
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -209,3 +229,15 @@ UNION ALL
 SELECT 'neo', CAST((SELECT n FROM neo_bronze) AS BIGINT), CAST((SELECT n FROM neo_silver) AS BIGINT),
        CAST((SELECT n FROM neo_dropped) AS BIGINT)
 """
+
+DAILY_DIGEST_SQL = """
+WITH view AS (
+  SELECT date, title, NULL::INT AS photo_id, NULL AS asteroid_id, NULL::DOUBLE AS km, NULL::DOUBLE AS score
+  FROM (""" + feeds.SILVER_APOD_SQL + """)
+  UNION ALL SELECT date, NULL, photo_id, NULL, NULL, NULL FROM (""" + feeds.SILVER_MARS_SQL + """)
+  UNION ALL SELECT date, NULL, NULL, asteroid_id, miss_distance_km, threat_score FROM (""" + neo_jobs.GOLD_NEO_SQL + """))
+SELECT date, min(title) AS title, CAST(count(DISTINCT photo_id) AS BIGINT) AS photos,
+       CAST(count(DISTINCT asteroid_id) AS BIGINT) AS asteroids, min(km) FILTER (WHERE km > 0) AS closest_km,
+       max(score) AS top_threat, arg_min(asteroid_id, (-score, asteroid_id)) FILTER (WHERE score IS NOT NULL) AS top_asteroid_id
+FROM view WHERE date IS NOT NULL GROUP BY date
+"""

@@ -31,6 +31,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value then counts. Repeated keys are valid JSON, but
+    Spark's VARIANT type refuses such text unless the session is told otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its URI names."""
     jvm = spark.sparkContext._jvm

@@ -1,21 +1,23 @@
-"""Fetching the public feeds: request plans per feed, fetched on executors.
+"""Fetching the public feeds: request plans per feed, and a data source that sends them.
 
-Requests are rows, so Spark spreads them over tasks (the partition count bounds the
-request rate); each task uses one HTTP session. A failed request becomes a row with its
-error, never a failed job. The API key is added at request time and stripped from every
-stored URL and error text. Responses are meant to be archived once and everything else
+Every request is a partition of its own, so Spark spreads them over tasks and a lost task repeats
+only its request. A request is sent again after a failure that may pass; if it never succeeds, it
+becomes a row with its error, never a failed job. The API key is added at request time and stripped
+from every stored URL and error text. Responses are meant to be archived once and everything else
 derived from the archive, since Spark may run a stage twice.
+
+Recorded answers, one row per attempt, can take the network's place (:func:`replay`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from typing import Callable, Iterable, Iterator
+from typing import Callable, Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from astrolake.operators.calendar import date_chunks, date_spine
 from astrolake.session import ship_with_tasks
@@ -28,30 +30,23 @@ MARS_URL = "https://api.nasa.gov/mars-photos/api/v1/rovers/curiosity/photos"
 NEO_URL = "https://api.nasa.gov/neo/rest/v1/feed"
 
 RESPONSE_SCHEMA = ("feed string, start_date string, end_date string, url string, "
-                   "http_status int, body string, error string, requested_at timestamp")
+                   "http_status int, body string, error string, requested_at timestamp, attempts int")
+REQUEST_COLUMNS = ["feed", "start_date", "end_date", "url"]
+
+#: Answers after which a request is worth sending again: too many requests, or a server's failure.
+PASSING_FAILURES = (429, 500, 502, 503, 504)
 
 # A transport maps a URL to (HTTP status, body text); it raises on network failure.
 Transport = Callable[[str], tuple]
 
 
-def http_transport(timeout: float = 30.0, retries: int = 2, backoff: float = 2.0) -> Transport:
-    """A transport over ``requests`` with a timeout and bounded retries on errors and
-    on 429 or 5xx answers."""
+def http_transport(timeout: float = 30.0) -> Transport:
+    """A transport over ``requests`` that gives up after ``timeout`` seconds."""
     def fetch(url: str) -> tuple:
         import requests
 
-        attempt = 0
-        while True:
-            try:
-                resp = requests.get(url, timeout=timeout)
-                if resp.status_code in (429, 500, 502, 503, 504) and attempt < retries:
-                    raise RuntimeError(f"status {resp.status_code}")
-                return resp.status_code, resp.text
-            except Exception:
-                if attempt >= retries:
-                    raise
-                attempt += 1
-                time.sleep(backoff * attempt)
+        resp = requests.get(url, timeout=timeout)
+        return resp.status_code, resp.text
     return fetch
 
 
@@ -82,52 +77,79 @@ def _with_key(url: str, api_key: str | None) -> str:
     return url + ("&" if "?" in url else "?") + "api_key=" + api_key
 
 
-def _fetch_batches(batches: Iterable[pa.RecordBatch], transport: Transport,
-                   api_key: str | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
-        status, body, error, at = [], [], [], []
-        for url in cols["url"]:
-            at.append(dt.datetime.now(dt.timezone.utc))
+class Requests(InputPartition):
+    """Requests that one task sends, one after the other."""
+
+
+class FeedReader(DataSourceReader):
+    def __init__(self, requests: list[Row], transport: Transport, api_key: str | None, tasks: int,
+                 attempts: int, wait: float):
+        self.requests, self.transport, self.api_key, self.tasks = requests, transport, api_key, tasks
+        self.attempts, self.wait = attempts, wait
+
+    def partitions(self) -> list[Requests]:
+        return [Requests(tuple(map(tuple, self.requests[i::self.tasks]))) for i in range(self.tasks)]
+
+    def read(self, partition: Requests) -> Iterator[tuple]:
+        for request in partition.value:
+            yield (*request, *self.answer(request[-1]))
+
+    def answer(self, url: str) -> tuple:
+        """Status, body, error, time and number of the last attempt: the first that succeeds, fails for
+        good, or is the last one allowed."""
+        for attempt in range(1, self.attempts + 1):
+            at = dt.datetime.now(dt.timezone.utc)
             try:
-                code, text = transport(_with_key(url, api_key))
-                status.append(int(code))
-                body.append(text)
-                error.append(None if 200 <= int(code) < 300 else f"status {code}")
-            except Exception as exc:
-                msg = str(exc)
-                if api_key:
-                    msg = msg.replace(api_key, "***")
-                status.append(None)
-                body.append(None)
-                error.append(msg or type(exc).__name__)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols["feed"], pa.string()), pa.array(cols["start_date"], pa.string()),
-             pa.array(cols["end_date"], pa.string()), pa.array(cols["url"], pa.string()),
-             pa.array(status, pa.int32()), pa.array(body, pa.string()),
-             pa.array(error, pa.string()), pa.array(at, pa.timestamp("us", tz="UTC"))],
-            names=["feed", "start_date", "end_date", "url", "http_status", "body", "error",
-                   "requested_at"])
+                status, body = self.transport(_with_key(url, self.api_key))
+                status, error = int(status), None if 200 <= int(status) < 300 else f"status {status}"
+            except Exception as failure:
+                text = str(failure) or type(failure).__name__
+                status, body, error = None, None, text.replace(self.api_key, "***") if self.api_key else text
+            if attempt == self.attempts or status is not None and status not in PASSING_FAILURES:
+                return status, body, error, at, attempt
+            time.sleep(self.wait * attempt)
 
 
 def fetch(requests_df: DataFrame, transport: Transport | None = None, api_key: str | None = None,
-          parallelism: int | None = None) -> DataFrame:
-    """Fetch every planned request; one row per request with status, body or error."""
-    use = transport or http_transport()
-
-    def run(batches):
-        return _fetch_batches(batches, use, api_key)
-
-    df = requests_df.select("feed", "start_date", "end_date", "url")
-    if parallelism:
-        df = df.repartition(parallelism)
-    return df.mapInArrow(run, RESPONSE_SCHEMA)
-
-
-def split_neo(responses: DataFrame) -> DataFrame:
-    """NEO responses to one record per listed object: ``(feed_date, line)``."""
-    ok = responses.where((F.col("feed") == "neo") & (F.col("http_status") == 200))
-    by_date = ok.select(F.from_json(F.get_json_object("body", "$.near_earth_objects"),
-                                    "map<string,array<string>>").alias("m"))
-    return (by_date.select(F.explode("m").alias("feed_date", "objects"))
-            .select("feed_date", F.explode("objects").alias("line")))
+          parallelism: int | None = None, attempts: int = 3, wait: float = 2.0) -> DataFrame:
+    """Fetch every planned request; one row per request with status, body or error.
+
+    ``parallelism`` bounds how many requests are sent at once; by default each has a task of its own.
+    The plan holds a few rows per day of its range.
+    """
+    requests = requests_df.select(*REQUEST_COLUMNS).collect()
+    tasks = max(1, min(parallelism or len(requests), len(requests)))
+    reader = FeedReader(requests, transport or http_transport(), api_key, tasks, attempts, wait)
+
+    class FeedSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "space_feeds"
+
+        def schema(self) -> str:
+            return RESPONSE_SCHEMA
+
+        def reader(self, schema) -> FeedReader:
+            return reader
+
+    requests_df.sparkSession.dataSource.register(FeedSource)
+    return requests_df.sparkSession.read.format(FeedSource.name()).load()
+
+
+def replay(requests_df: DataFrame, answers: DataFrame, attempts: int = 3) -> DataFrame:
+    """What :func:`fetch` would give if the recorded ``answers`` (``feed``, ``start_date``, ``end_date``,
+    ``attempt``, ``http_status``, ``body``) came over the network.
+
+    A request takes its first success; without one, its last answer. One that was never answered stays
+    as a row with an error. Answers to other requests are ignored.
+    """
+    keys = ["feed", "start_date", "end_date"]
+    failed = F.when(F.col("http_status") == 200, 0).otherwise(1)
+    order = F.struct(failed.alias("failed"), F.when(failed == 0, F.col("attempt")).otherwise(-F.col("attempt")).alias("turn"))
+    final = (answers.where(F.col("attempt") <= attempts).groupBy(*keys)
+             .agg(F.min_by(F.struct("http_status", "body", "attempt"), order).alias("last")))
+    status = F.col("last.http_status")
+    error = F.when(status.isNull(), F.lit("no answer")).when(~status.between(200, 299), F.concat(F.lit("status "), status.cast("string")))
+    return (requests_df.select(*REQUEST_COLUMNS).join(final, keys, "left")
+            .select(*REQUEST_COLUMNS, status.alias("http_status"), "last.body", error.alias("error"),
+                    F.lit(None).cast("timestamp").alias("requested_at"), F.col("last.attempt").cast("int").alias("attempts")))

@@ -1,14 +1,15 @@
 """Image downloads into object storage under fixed keys, and image listings.
 
-Downloads run on executors next to the plan rows (``mapInArrow``); each image is written
-through ``pyarrow.fs`` under its fixed key, so a retried task overwrites instead of
-duplicating. Stored files can be listed back with Spark's ``binaryFile`` source, in the
+Downloads run on executors next to the plan rows (``mapInArrow``). An image is written beside its
+place and then moved there, so no reader ever sees half a file, and a repeated task replaces the file
+instead of adding one. Stored files can be listed back with Spark's ``binaryFile`` source, in the
 same shape as the landed ``image_files`` table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ ship_with_tasks()
 Downloader = Callable[[str], bytes]
 
 STORED_SCHEMA = ("source string, date string, id long, image_url string, content_type string, "
-                 "s3_path string, stored_at timestamp, error string")
+                 "object_key string, s3_path string, stored_at timestamp, error string")
+PLANNED_COLUMNS = ["source", "date", "id", "image_url", "content_type", "object_key"]
 
 
 def http_downloader(timeout: float = 30.0) -> Downloader:
@@ -36,50 +38,65 @@ def http_downloader(timeout: float = 30.0) -> Downloader:
     return get
 
 
-def _store_batches(batches: Iterable[pa.RecordBatch], base_uri: str, download: Downloader
-                   ) -> Iterator[pa.RecordBatch]:
-    from pyarrow import fs
-
-    filesystem, base = fs.FileSystem.from_uri(base_uri)
-    for batch in batches:
-        cols = {n: batch.column(i).to_pylist() for i, n in enumerate(batch.schema.names)}
-        paths, stamps, errors = [], [], []
-        for url, key in zip(cols["image_url"], cols["object_key"]):
-            try:
-                data = download(url)
-                target = f"{base.rstrip('/')}/{key}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(target) as out:
-                    out.write(data)
-                paths.append(f"{base_uri.rstrip('/')}/{key}")
-                stamps.append(dt.datetime.now(dt.timezone.utc))
-                errors.append(None)
-            except Exception as exc:
-                paths.append(None)
-                stamps.append(None)
-                errors.append(str(exc) or type(exc).__name__)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols["source"], pa.string()), pa.array(cols["date"], pa.string()),
-             pa.array(cols["id"], pa.int64()), pa.array(cols["image_url"], pa.string()),
-             pa.array(cols["content_type"], pa.string()), pa.array(paths, pa.string()),
-             pa.array(stamps, pa.timestamp("us", tz="UTC")), pa.array(errors, pa.string())],
-            names=["source", "date", "id", "image_url", "content_type", "s3_path", "stored_at",
-                   "error"])
+def _put(filesystem, target: str, data: bytes) -> None:
+    """Store ``data`` as ``target``, all of it or nothing. Spark's readers skip the hidden file."""
+    folder, name = target.rsplit("/", 1)
+    filesystem.create_dir(folder, recursive=True)
+    partial = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    try:
+        with filesystem.open_output_stream(partial) as out:
+            out.write(data)
+        filesystem.move(partial, target)
+    except BaseException:
+        if filesystem.get_file_info(partial).is_file:
+            filesystem.delete_file(partial)
+        raise
+
+
+def _stored(planned: DataFrame, base_uri: str, get: Callable[[dict], bytes]) -> DataFrame:
+    """Store what ``get`` gives for each row under its key; what it raises becomes the row's error."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(base_uri)
+        for batch in batches:
+            results = []
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                try:
+                    _put(filesystem, f"{base.rstrip('/')}/{row['object_key']}", get(row))
+                    results.append((f"{base_uri.rstrip('/')}/{row['object_key']}", dt.datetime.now(dt.timezone.utc), None))
+                except Exception as exc:
+                    results.append((None, None, str(exc) or type(exc).__name__))
+            paths, stamps, errors = zip(*results) if results else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(batch.schema.names.index(c)) for c in PLANNED_COLUMNS), pa.array(paths, pa.string()),
+                 pa.array(stamps, pa.timestamp("us", tz="UTC")), pa.array(errors, pa.string())],
+                names=[*PLANNED_COLUMNS, "s3_path", "stored_at", "error"])
+
+    return planned.mapInArrow(run, STORED_SCHEMA)
 
 
 def download_images(planned: DataFrame, base_uri: str, download: Downloader | None = None,
                     parallelism: int | None = None) -> DataFrame:
     """Download each planned image (``source, date, id, image_url, content_type,
     object_key``) to ``base_uri/object_key``; failures are rows with ``error``."""
-    get = download or http_downloader()
-
-    def run(batches):
-        return _store_batches(batches, base_uri, get)
-
-    df = planned.select("source", "date", "id", "image_url", "content_type", "object_key")
-    if parallelism:
-        df = df.repartition(parallelism)
-    return df.mapInArrow(run, STORED_SCHEMA)
+    fetch = download or http_downloader()
+    df = planned.select(*PLANNED_COLUMNS)
+    return _stored(df.repartition(parallelism) if parallelism else df, base_uri, lambda row: fetch(row["image_url"]))
+
+
+def store_answers(planned: DataFrame, answers: DataFrame, base_uri: str) -> DataFrame:
+    """:func:`download_images` with recorded ``answers`` (``url``, ``http_status``, ``content``) in place
+    of the network. A URL without an answer or with another status than 200 fails."""
+    def content(row: dict) -> bytes:
+        if row["http_status"] != 200:
+            raise OSError("no answer" if row["http_status"] is None else f"status {row['http_status']}")
+        return row["content"] or b""
+
+    answered = planned.select(*PLANNED_COLUMNS).join(answers.select(F.col("url").alias("image_url"), "http_status", "content"),
+                                                     "image_url", "left")
+    return _stored(answered, base_uri, content)
 
 
 def manifests(stored: DataFrame) -> DataFrame:

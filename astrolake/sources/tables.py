@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from astrolake.session import accept_repeated_keys
+
 LANDED_TABLES = (
     "neo_lines", "mars_pages", "mars_manifest", "apod_responses", "apod_manifest",
     "image_files", "mosaic_requests", "labelled_images", "feed_answers", "web_images",
@@ -30,6 +32,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root``."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(root, name))
 
 

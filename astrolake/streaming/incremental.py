@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from astrolake.operators import apod, gold, images, mars, neo
 from astrolake.schemas import LANDED, PHOTO
-from astrolake.session import materialize, path_exists
+from astrolake.session import accept_repeated_keys, materialize, path_exists
 from astrolake.sources.layers import read_layer, write_layer
 
 STORE_MODE = {"partitionOverwriteMode": "dynamic"}
@@ -72,6 +72,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def _stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(LANDED[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -69,7 +69,7 @@ def test_land_download_and_enrich(spark, scratch):
     assert landed["mars_pages"].count() == 2  # the failed day lands no page
     assert landed["responses"].where("http_status = 500").count() == 1
     base = "file://" + os.path.join(scratch, "images")
-    got = ingest.download_feed_images(spark, landed["apod_responses"], landed["mars_pages"],
+    got = ingest.download_planned_images(spark, landed["apod_responses"], landed["mars_pages"],
                                       base, downloader)
     assert got["stored"].count() == 4 and got["stored"].where("error is not null").count() == 1
     assert got["apod_manifest"].count() == 1 and got["mars_manifest"].count() == 2

@@ -32,6 +32,7 @@ CASES = [
     ("bronze_apod", feeds.bronze_apod, feeds.BRONZE_APOD_SQL),
     ("silver_apod", feeds.silver_apod, feeds.SILVER_APOD_SQL),
     ("late_arrivals", serving.late_arrivals, serving.LATE_ARRIVALS_SQL),
+    ("daily_digest", serving.daily_digest, serving.DAILY_DIGEST_SQL),
     ("neo_value_quarantine", neo.neo_value_quarantine, neo.NEO_VALUE_QUARANTINE_SQL),
     ("schema_drift_neo", neo.schema_drift_neo, neo.SCHEMA_DRIFT_NEO_SQL),
     ("asteroid_catalog_upsert", neo.asteroid_catalog_upsert, neo.ASTEROID_CATALOG_UPSERT_SQL),

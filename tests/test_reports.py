@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,29 @@ def test_only_measured_small_sides_are_broadcast(spark):
     paths = spark.createDataFrame([("a" * 50,), (None,)], "path string")
     hinted = [broadcast_if_small(paths, limit)._jdf.queryExecution().analyzed().toString() for limit in (81, 82)]
     assert ["strategy=broadcast" in h for h in hinted] == [False, True]
+
+
+def test_every_gold_row_has_features_or_a_reason(spark, data_dir):
+    from astrolake.plans import feeds, serving
+
+    root = os.path.join(data_dir, "odd")
+    errors = serving.enrichment_errors(spark, root).cache()
+    for source, gold in (("apod", feeds.gold_apod(spark, root)), ("mars", feeds.gold_mars(spark, root))):
+        assert errors.where(F.col("source") == source).count() == gold.where("average_color_r is null").count()
+    files = {r.path: r.length for r in spark.read.parquet(f"{root}/image_files.parquet").select("path", "length").collect()}
+    broken = {r.path for r in feeds.undecodable_images(spark, root).collect()}
+    for r in errors.collect():
+        expected = ("no_reference" if not r.image_ref else "not_found" if r.image_ref not in files
+                    else "empty" if not files[r.image_ref] else "undecodable")
+        assert r.error == expected and (expected in ("no_reference", "not_found") or r.image_ref in broken)
+    assert {"no_reference", "not_found"} < {r.error for r in errors.select("error").distinct().collect()}
+
+
+def test_daily_digest_of_repeated_and_tied_rows(spark):
+    rows = [(JAN, "B", None, None, None, None), (JAN, "A", None, None, None, None), (JAN, None, 5, None, None, None),
+            (JAN, None, 5, None, None, None), (JAN, None, None, "10", -1.0, 0.5), (JAN, None, None, "09", 7.0, 0.5),
+            (FEB, None, None, "1", 0.0, None), (None, "C", 1, None, None, None)]
+    view = spark.createDataFrame(rows, "date date, title string, photo_id int, asteroid_id string, "
+                                       "miss_distance_km double, threat_score double")
+    assert {tuple(r) for r in reports.daily_digest(view).collect()} == {
+        (JAN, "A", 1, 2, 7.0, 0.5, "09"), (FEB, None, 0, 1, None, None, None)}

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from astrolake.operators.enrich import enrich_rows
 from astrolake.operators.images import ImageClassifier, image_features
 from astrolake.session import work_root
+from astrolake.operators import extract
 from astrolake.sources import archive, feeds, storage
 from astrolake.sources.catalog import register_layers
 from astrolake.sources.layers import read_layer, write_layer
@@ -42,15 +43,15 @@ def test_fetch_keeps_failures_as_rows_and_hides_the_key(spark):
         return 200, json.dumps({"near_earth_objects": {"2024-01-01": [{"id": "1"}, {"id": "2"}]}})
 
     plan = feeds.plan_requests(spark, "2024-01-01", "2024-01-03")
-    got = feeds.fetch(plan, transport, api_key=key, parallelism=2).collect()
+    got = feeds.fetch(plan, transport, api_key=key, parallelism=2, wait=0).collect()
     assert len(got) == plan.count()
     failed = [r for r in got if r.http_status is None]
     assert len(failed) == 1 and key not in failed[0].error and "***" in failed[0].error
     assert all(key not in (r.url or "") for r in got)
     apod = [r for r in got if r.feed == "apod"][0]
     assert apod.http_status == 503 and apod.error == "status 503"
-    lines = feeds.split_neo(spark.createDataFrame(got))
-    assert lines.where("feed_date = '2024-01-01'").count() == 2
+    records = extract.feed_records(spark.createDataFrame(got, feeds.RESPONSE_SCHEMA))
+    assert records.where("feed = 'neo' and date = '2024-01-01'").count() == 2
 
 
 def test_download_writes_fixed_keys_and_lists_back(spark, scratch):

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from astrolake.functions.json import json_array, json_object
+from astrolake.functions.json import json_array, json_object, json_text
 from astrolake.operators.neo import _number
+from astrolake.session import accept_repeated_keys
 
 
 def test_text_after_a_json_value_is_malformed(spark):
@@ -22,3 +23,9 @@ def test_numbers_are_plain_decimals(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.n for r in df.orderBy("i").select(_number(F.col("t")).alias("n")).collect()]
     assert got == [1.5, -2000.0, 0.5, 7.0, None, None, None, None, None, None]
+
+
+def test_an_object_may_repeat_a_key(spark):
+    accept_repeated_keys(spark)
+    df = spark.createDataFrame([('{"id": "1", "id": "2"}',)], "t string")
+    assert df.select(json_text(json_object("t"), "$.id").alias("id")).first().id == "2"
