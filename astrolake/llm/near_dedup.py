@@ -28,9 +28,9 @@ SKETCH_WORDS = 8
 #: Differing sketch bits beyond which a pair is ruled out. Two sets of similarity 0.75 differ
 #: in 57 on average, and in more than this less than once in 100,000 pairs.
 MOST_BITS = 100
-#: The same for the finer sketches of documents whose bucket stays open: 1,024 samples in 4,096
-#: bits. Sets of similarity 0.75 differ in 453 bits on average.
-FINE_SAMPLES, FINE_WORDS, FINE_BITS = 1024, 64, 580
+#: The same for the finer sketches of documents whose bucket stays open: 512 samples in 2,048 bits.
+#: Sets of similarity 0.75 differ in 227 bits on average, with a standard deviation of 17.
+FINE_SAMPLES, FINE_WORDS, FINE_BITS = 512, 32, 310
 #: Bits of the filter that keeps rows without a partner out of a shuffle: at most 131,072 longs.
 FILTER_BITS = 1 << 23
 
@@ -88,12 +88,12 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1])
 
 
-def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool = False) -> DataFrame:
-    """Per document: size and identity of its set, band keys, odd sketch and, if asked for, a
-    finer one."""
+def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, whole: bool = False) -> DataFrame:
+    """Per document: size and identity of its set, band keys, odd sketch and, if asked for, a finer sketch
+    and the whole set."""
     def make():
         shingler, sampler = Shingler(shingle_words), Sampler(BANDS * ROWS)
-        finer = Sampler(FINE_SAMPLES) if fine else None
+        finer = Sampler(FINE_SAMPLES)
         band = np.arange(BANDS, dtype=np.uint64)
 
         def sign(batch):
@@ -103,7 +103,6 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool =
             ids = np.zeros((len(sets), 2), np.int64)
             keys = np.zeros((len(sets), BANDS), np.int64)
             sketch = np.zeros((len(sets), SKETCH_WORDS), np.int64)
-            fines = np.zeros((len(sets), FINE_WORDS), np.int64)
             if len(full):
                 own = [sets[i] for i in full]
                 for i, codes in zip(full, own):
@@ -111,14 +110,19 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool =
                 samples = sampler.samples(own)
                 keys[full] = mixed(samples.reshape(len(full), BANDS, ROWS).sum(axis=2) + band).view(np.int64)
                 sketch[full] = sampler.sketch(samples, SKETCH_WORDS)
-                if finer:
-                    fines[full] = finer.sketch(finer.samples(own), FINE_WORDS)
-            return [batch.column(0), sizes, ids[:, 0], ids[:, 1], _lists(keys), _lists(sketch)] + [_lists(fines)] * fine
+            columns = [batch.column(0), sizes, ids[:, 0], ids[:, 1], _lists(keys), _lists(sketch)]
+            if whole:
+                fine = np.zeros((len(sets), FINE_WORDS), np.int64)
+                if len(full):
+                    fine[full] = finer.sketch(finer.samples(own), FINE_WORDS)
+                columns.append(_lists(fine))
+                columns.append(pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())))
+            return columns
 
         return sign
 
     return map_texts(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_a long, set_b long, "
-                     "bands array<long>, sketch array<long>" + ", fine array<long>" * fine, make)
+                     "bands array<long>, sketch array<long>" + ", fine array<long>, shingles array<long>" * whole, make)
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -176,14 +180,18 @@ def linked(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int)
     return map_texts(both, "a long, b long", make, ("text_a", "text_b"))
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id in the links ``a``, ``b``.
+    ``known`` are the components of a part of the links, from which to go on.
 
     Each turn hands the smallest known id to all neighbours and then looks up what that id has
     itself reached, so long chains shorten by halves.
     """
     links = stored(links.select("a", "b").unionAll(links.select("b", "a")).distinct(), "links")
-    labels = stored(links.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")), "labels")
+    labels = links.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component"))
+    if known is not None:
+        labels = labels.unionAll(known).groupBy("id").agg(F.min("component").alias("component"))
+    labels = stored(labels, "labels")
     before = None
     while True:
         total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
@@ -238,11 +246,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
 
     rest = unsettled(members, found)
     open_texts = texts_of(docs, rest.select(F.col("id").alias("doc_id")))
-    fine = stored(signatures(open_texts, shingle_words, fine=True)
-                  .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "fine"), "sketches")
-    # Written out, 64 terms would make a method too long for the JVM to compile.
-    flipped = F.zip_with("x.fine", "y.fine", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    nearer = F.aggregate(flipped, F.lit(0), lambda n, bits: n + bits) <= FINE_BITS
+    whole = stored(signatures(open_texts, shingle_words, whole=True)
+                   .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "fine", "shingles"), "sets")
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
 
@@ -250,23 +255,33 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
     guides = stored(rest.groupBy("bucket").agg(guide).select("bucket", "guide.id", "guide.component"), "guides")
     # Each outsider tries only the nearest of its guides; what that leaves open is settled below.
     bits = differing_bits(F.col("x.sketch"), F.col("y.sketch"))
-    slim = fine.select("id", "sketch", "n_shingles")
+    slim = whole.select("id", "sketch", "n_shingles")
     met = (rest.where("outside").alias("x").join(guides.alias("y"), apart).select(F.col("x.id").alias("outsider"), *ordered)
            .distinct().join(tried, ["a", "b"], "left_anti")
            .join(slim.alias("x"), F.col("a") == F.col("x.id")).join(slim.alias("y"), F.col("b") == F.col("y.id"))
            .where(sized & near).groupBy("outsider").agg(F.min(F.struct(bits.alias("bits"), "a", "b")).alias("best"))
            .select("best.a", "best.b").distinct())
     met = stored(met, "pairs")
-    links = stored(links.unionAll(linked(met, open_texts, percent, shingle_words)), "links")
-    found = components(links)
-
-    rest = unsettled(members, found).join(fine, "id")
+    newly = stored(linked(met, open_texts, percent, shingle_words), "links")
+    if not newly.isEmpty():
+        links = links.unionAll(newly)
+        found = components(links, found)
+
+    # Pairs that the sketches leave open are compared on their whole sets within the join, so that only
+    # those that are alike come out of it.
+    # Each word of the finer sketches is a column of its own, which is far faster than array elements.
+    # Both sides together stay below the 100 columns for which Spark compiles a join.
+    words = [f"w{i}" for i in range(FINE_WORDS)]
+    rest = (unsettled(members, found).join(whole, "id")
+            .select("*", *(F.coalesce(F.col("fine")[i], F.lit(0)).alias(w) for i, w in enumerate(words))).drop("fine", "sketch"))
+    nearer = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0)) <= FINE_BITS
     first_meeting = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")
-    more = (rest.where("outside").alias("x").join(rest.alias("y"), apart & sized & near & nearer & first_meeting)
-            .select(*ordered).distinct().join(tried.unionAll(met), ["a", "b"], "left_anti"))
-    late = stored(linked(stored(more, "pairs"), open_texts, percent, shingle_words), "links")
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    alike = 100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common)
+    late = stored(rest.where("outside").alias("x").join(rest.alias("y"), apart & sized & nearer & first_meeting & alike)
+                  .select(*ordered).distinct(), "links")
     if not late.isEmpty():
-        found = components(links.unionAll(late))
+        found = components(links.unionAll(late), found)
 
     of_set = classes.join(found, "id", "left").select("set_a", "set_b", "n_shingles",
                                                       F.coalesce("component", "id").alias("component"))
