@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolake.operators import apod, extract, mars, reports
+from astrolake.functions.dates import parse_date
+from astrolake.operators import apod, calendar, extract, mars, neo, reports
 from astrolake.schemas import PHOTO
 from astrolake.session import materialize, new_work_dir, path_exists
 from astrolake.sources import bronze, feeds, storage, tables
@@ -146,3 +147,19 @@ def download_feed_images(spark: SparkSession, root: str, base_uri: str | None =
     target = base_uri or new_work_dir(spark, "images")
     stored = materialize(storage.store_answers(planned_images(spark, root), tables.web_images(spark, root), target))
     return stored.select("source", "date", "id", F.col("image_url").alias("url"), "object_key", "content_type", "s3_path", "error")
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that fetch every day missing from the three landed feeds."""
+    lines = tables.neo_lines(spark, root).select("feed_date", "line", "landed_at")
+    responses, pages = tables.apod_responses(spark, root), tables.mars_pages(spark, root)
+
+    def days(df: DataFrame, feed: str, column) -> DataFrame:
+        return df.select(F.lit(feed).alias("feed"), parse_date(column).alias("day")).distinct()
+
+    photos = days(pages, "mars", "earth_date")
+    asked = responses.select(F.explode(F.array("start_date", "end_date")).alias("date"))
+    dates = days(lines, "neo", "feed_date").unionByName(photos).unionByName(days(asked, "apod", "date"))
+    covered = (days(neo.bronze_records(lines), "neo", F.col("feed_date").cast("string"))
+               .unionByName(photos).unionByName(days(apod.response_entries(responses), "apod", "date")))
+    return calendar.backfill_requests(materialize(calendar.missing_ranges(dates, covered)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from astrolake.operators import calendar
 from astrolake.operators.calendar import date_chunks, date_spine
 
 
@@ -35,3 +38,33 @@ def test_chunks_cover_range_once(spark, start, length):
         assert (r.end_date - r.start_date).days <= 6
         days += [r.start_date + dt.timedelta(days=i) for i in range((r.end_date - r.start_date).days + 1)]
     assert days == [start + dt.timedelta(days=i) for i in range(length + 1)]
+
+
+def test_backfill_requests_cover_each_missing_day_once(spark):
+    day = dt.date(2024, 1, 1)
+    have = {"neo": {0, 1, 20}, "mars": {3, 4, 6}, "apod": {10}}
+    rows = [(feed, day + dt.timedelta(d)) for feed, days in have.items() for d in days]
+    dates = spark.createDataFrame(rows, "feed string, day date")
+    got = calendar.backfill_requests(calendar.missing_ranges(dates, dates)).collect()
+    asked = sorted((r.feed, (r.start_date - day).days, (r.end_date - day).days) for r in got)
+    assert [a for a in asked if a[0] != "mars"] == [("apod", 11, 20), ("neo", 2, 8), ("neo", 9, 15), ("neo", 16, 19)]
+    assert [a for a in asked if a[0] == "mars"] == [("mars", d, d) for d in range(3, 21) if d not in have["mars"]]
+    assert calendar.missing_ranges(dates.limit(0), dates).count() == 0
+
+
+def test_backfill_plan_of_landed_feeds(spark, data_dir):
+    from astrolake.plans import feeds, ingest, neo
+
+    root = os.path.join(data_dir, "sf0.01")
+    covered = {"neo": neo.bronze_neo(spark, root).select(F.col("feed_date").cast("string")),
+               "mars": spark.read.parquet(f"{root}/mars_pages.parquet").select("earth_date"),
+               "apod": feeds.bronze_apod(spark, root).select("date")}
+    plan = [tuple(r) for r in ingest.backfill_plan(spark, root).collect()]
+    for feed, days in covered.items():
+        have = {r[0] for r in days.distinct().collect()}
+        asked = [str(start + dt.timedelta(i)) for f, start, end in plan if f == feed for i in range((end - start).days + 1)]
+        assert len(asked) == len(set(asked)) and not have & set(asked)
+        every = sorted(d for d in have | set(asked) if "/" not in d)
+        first, last = (dt.date.fromisoformat(every[i]) for i in (0, -1))
+        assert len(every) == (last - first).days + 1
+    assert len(plan) > 10
