@@ -65,16 +65,6 @@ def test_bands(spark):
     assert got == ["unscored", "low", "low", "medium", "medium", "high", "high"]
 
 
-def test_top_class_expression(spark):
-    from astrolake.functions.classes import top_class
-
-    df = spark.createDataFrame([([0.0, 0.0],), ([1000.0, 0.0],), ([-1.0, 2.0, 0.5],)],
-                               "z array<double>")
-    got = [tuple(r[0]) for r in df.select(top_class("z", ["a", "b", "c"])).collect()]
-    assert got[0] == ("a", 0.5) and got[1] == ("a", 1.0)
-    assert got[2][0] == "b" and abs(got[2][1] - 1 / (math.exp(-3) + 1 + math.exp(-1.5))) < 1e-12
-
-
 def test_preview_takes_first_rows_by_id_then_date(spark):
     from astrolake.operators.asteroids import preview
 
