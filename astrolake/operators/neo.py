@@ -99,9 +99,10 @@ def parse_objects(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approaches(objects: DataFrame) -> DataFrame:
+def approaches(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each object's approach array (empty or missing: none),
-    with the velocity and distance text as landed (``kph_text``, ``miss_text``)."""
+    with the velocity and distance text as landed (``kph_text``, ``miss_text``) and the
+    object's columns named in ``keep``."""
     a = F.col("_a")
     return (objects
             .select("*", F.explode("approaches").alias("_a"))
@@ -112,7 +113,7 @@ def approaches(objects: DataFrame) -> DataFrame:
                 json_scalar_text(a, "$.relative_velocity.kilometers_per_hour").alias("kph_text"),
                 json_scalar_text(a, "$.miss_distance.kilometers").alias("miss_text"),
                 F.try_variant_get(a, "$.orbiting_body", "string").alias("orbiting_body"),
-                "is_sentry_object", "sentry_data"))
+                "is_sentry_object", "sentry_data", *keep))
 
 
 NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn]a[Nn])\s*$"
@@ -128,9 +129,9 @@ def _zero_if_missing(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
-def silver(approach_rows: DataFrame) -> DataFrame:
+def silver(approach_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, defaulted silver rows: NULL names, ids, bodies and sentry data become
-    ``Unknown``; NULL or NaN velocity and distance become 0.0."""
+    ``Unknown``; NULL or NaN velocity and distance become 0.0. Columns named in ``keep`` follow."""
     unknown = F.lit(UNKNOWN)
     return approach_rows.select(
         "date",
@@ -143,6 +144,7 @@ def silver(approach_rows: DataFrame) -> DataFrame:
         F.coalesce("orbiting_body", unknown).alias("orbiting_body"),
         "is_sentry_object",
         F.coalesce("sentry_data", unknown).alias("sentry_data"),
+        *keep,
     )
 
 
@@ -153,11 +155,12 @@ def silver_from_lines(lines: DataFrame, start: str | None = None,
     return silver(approaches(parse_objects(bronze_records(picked, keep_parsed=True))))
 
 
-def gold(silver_rows: DataFrame) -> DataFrame:
-    """Silver rows plus ``threat_score`` (NULL, row kept, when the inputs are unusable)."""
+def gold(silver_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows plus ``threat_score`` (NULL, row kept, when the inputs are unusable) and the
+    columns named in ``keep``."""
     inputs = ("diameter_min_km", "diameter_max_km", "velocity_kph", "miss_distance_km",
               "hazardous")
-    return silver_rows.select(*SILVER_COLUMNS, threat_score(*inputs).alias("threat_score"))
+    return silver_rows.select(*SILVER_COLUMNS, threat_score(*inputs).alias("threat_score"), *keep)
 
 
 def score_rejections(gold_rows: DataFrame) -> DataFrame:

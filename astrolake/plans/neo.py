@@ -146,7 +146,7 @@ bronze AS (
   WHERE json_valid(line) AND json_type(line) = 'OBJECT'
     AND json_type(line, '$.id') = 'VARCHAR' AND json_extract_string(line, '$.id') <> ''),
 approaches AS (
-  SELECT b.feed_date, b.asteroid_id, b.line,
+  SELECT b.feed_date, b.asteroid_id, b.line, b.first_landed_at,
          unnest(json_extract(b.line, '$.close_approach_data[*]')) AS ap
   FROM bronze b WHERE json_type(b.line, '$.close_approach_data') = 'ARRAY'),
 raw AS (
@@ -163,7 +163,7 @@ raw AS (
               THEN json_extract_string(ap, '$.miss_distance.kilometers') END AS miss_text,
          json_extract_string(ap, '$.orbiting_body') AS orbiting_body,
          TRY_CAST(json_extract(line, '$.is_sentry_object') AS BOOLEAN) AS is_sentry_object,
-         json_extract_string(line, '$.sentry_data') AS sentry_data
+         json_extract_string(line, '$.sentry_data') AS sentry_data, first_landed_at
   FROM approaches),
 silver AS (
   SELECT date, coalesce(asteroid_id, 'Unknown') AS asteroid_id,
@@ -174,7 +174,7 @@ silver AS (
          CASE WHEN TRY_CAST(miss_text AS DOUBLE) IS NULL OR isnan(TRY_CAST(miss_text AS DOUBLE))
               THEN 0e0 ELSE TRY_CAST(miss_text AS DOUBLE) END AS miss_distance_km,
          coalesce(orbiting_body, 'Unknown') AS orbiting_body, is_sentry_object,
-         coalesce(sentry_data, 'Unknown') AS sentry_data
+         coalesce(sentry_data, 'Unknown') AS sentry_data, first_landed_at
   FROM raw),
 scored AS (
   SELECT *,
@@ -191,7 +191,7 @@ scored AS (
 gold AS (
   SELECT date, asteroid_id, asteroid_name, absolute_magnitude_h, diameter_min_km,
          diameter_max_km, hazardous, close_approach_date, velocity_kph, miss_distance_km,
-         orbiting_body, is_sentry_object, sentry_data,
+         orbiting_body, is_sentry_object, sentry_data, first_landed_at,
          CASE WHEN pre_reason IS NULL AND raw_score >= 0 THEN least(1e0, raw_score) END AS threat_score,
          coalesce(pre_reason, CASE WHEN raw_score < 0 THEN 'negative_score' END) AS reason
   FROM scored),
@@ -208,7 +208,7 @@ SELECT date, asteroid_id, asteroid_name, absolute_magnitude_h, diameter_min_km,
 FROM gold
 """
 
-SILVER_NEO_SQL = GOLD_NEO_CTE + "SELECT * FROM silver"
+SILVER_NEO_SQL = GOLD_NEO_CTE + "SELECT * EXCLUDE (first_landed_at) FROM silver"
 
 BRONZE_NEO_SQL = GOLD_NEO_CTE + """
 SELECT feed_date, asteroid_id, line, CAST(copies AS BIGINT) AS copies, first_landed_at FROM bronze

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolake.functions.dates import parse_date
 from astrolake.functions.urls import image_ref
-from astrolake.operators import apod, gold, images, mars, neo, reports, serving
+from astrolake.operators import apod, fields, gold, images, mars, neo, reports, serving
 from astrolake.plans import feeds
 from astrolake.plans import neo as neo_jobs
 from astrolake.session import materialize, new_work_dir
@@ -114,6 +115,15 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
         feeds.silver_apod(spark, root), feeds.silver_mars(spark, root), Gold(spark, root).neo()))
 
 
+def feed_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each field of the JSON feeds, nested ones included, was first and last seen, by type."""
+    lines = neo.bronze_records(tables.neo_lines(spark, root).select("feed_date", "line", "landed_at"))
+    entries = apod.bronze_entries(tables.apod_responses(spark, root))
+    return fields.field_history(
+        lines.select(F.lit("neo").alias("feed"), F.col("feed_date").alias("date"), F.col("line").alias("record"))
+        .unionByName(entries.select(F.lit("apod").alias("feed"), parse_date("date").alias("date"), F.col("entry").alias("record"))))
+
+
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: bronze records read, silver rows written, records giving no row."""
     apod_bronze = apod.bronze_entries(tables.apod_responses(spark, root))
@@ -241,3 +251,19 @@ SELECT date, min(title) AS title, CAST(count(DISTINCT photo_id) AS BIGINT) AS ph
        max(score) AS top_threat, arg_min(asteroid_id, (-score, asteroid_id)) FILTER (WHERE score IS NOT NULL) AS top_asteroid_id
 FROM view WHERE date IS NOT NULL GROUP BY date
 """
+
+FEED_FIELD_HISTORY_SQL = r"""
+WITH records AS (
+  SELECT 'neo' AS feed, feed_date AS date, line AS record FROM (""" + neo_jobs.BRONZE_NEO_SQL + r""")
+  UNION ALL
+  SELECT 'apod', TRY_CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE), entry FROM (""" + feeds.BRONZE_APOD_SQL + r""")),
+numbered AS (SELECT row_number() OVER () AS n, * FROM records),
+found AS (
+  SELECT n, feed, date, regexp_replace(regexp_replace(t.fullkey, '\[[0-9]+\]', '[]', 'g'), '^\$\.', '') AS path,
+         CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM numbered, json_tree(CAST(record AS JSON)) t WHERE t.fullkey <> '$')
+SELECT feed, replace(path, '"', '') AS path, type, CAST(count(DISTINCT n) AS BIGINT) AS records,
+       min(date) AS first_date, max(date) AS last_date
+FROM found GROUP BY ALL
+"""

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolake.operators import apod, gold, images, mars, neo
+from astrolake.operators import alerts, apod, gold, images, mars, neo
 from astrolake.schemas import LANDED, PHOTO
 from astrolake.session import accept_repeated_keys, materialize, path_exists
 from astrolake.sources.layers import read_layer, write_layer
@@ -118,6 +118,37 @@ def neo_gold(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, FeedFolders(root).gold, "date").select(*neo.GOLD_COLUMNS)
 
 
+def run_alerts(spark: SparkSession, landed: str, root: str, max_files: int | None = None) -> None:
+    """Raise an alert for each high-threat approach that newly landed NEO lines report.
+
+    A batch writes its alerts to its own folder and compares them only with those of earlier batches,
+    so a retried batch writes the same alerts in the same place.
+    """
+    f = FeedFolders(root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = alerts.alerts(batch.select("feed_date", "line", "landed_at"))
+        if path_exists(spark, f.alerts):
+            new = alerts.not_yet_raised(new, _raised(spark, f.alerts).where(F.col("batch") < batch_id))
+        (new.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").options(**STORE_MODE).partitionBy("batch").parquet(f.alerts))
+
+    _run(_stream(spark, landed, "neo_lines", max_files), process, f.alerts_checkpoint, "alerts")
+
+
+def _raised(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(alerts.ALERT_SCHEMA + ", batch bigint").parquet(path)
+
+
+def threat_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts raised by :func:`run_alerts`. Where lines of one approach landed in another order than
+    they were read, or at the same instant in two batches, the one that comes first counts."""
+    path = FeedFolders(root).alerts
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], alerts.ALERT_SCHEMA)
+    return alerts.first_alerts(_raised(spark, path))
+
+
 # ---------------------------------------------------------------------------------------
 # Rover photos: pages and manifests arrive on two streams, merged into one.
 

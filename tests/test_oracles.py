@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from astrolake.plans import feeds, neo, serving
+from astrolake.plans import feeds, incremental, neo, serving
 from conftest import duckdb_views
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     ("orphan_image_files", serving.orphan_image_files, serving.ORPHAN_IMAGE_FILES_SQL),
     ("manifest_image_coverage", serving.manifest_image_coverage,
      serving.MANIFEST_IMAGE_COVERAGE_SQL),
+    ("feed_field_history", serving.feed_field_history, serving.FEED_FIELD_HISTORY_SQL),
+    ("threat_alerts", incremental.threat_alerts, incremental.THREAT_ALERTS_SQL),
 ]
 
 

@@ -75,3 +75,27 @@ def test_mars_stream_with_late_manifests_equals_batch(spark, data_dir, scratch):
     want = gold.gold_mars(mars.silver(pages, manifest), images.image_features(files)).select(
         *got.columns)
     assert _multiset_equal(got, want)
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, data_dir, scratch):
+    from astrolake.operators import alerts
+
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "neo_lines.parquet")).select("feed_date", "line", "landed_at", "source_file")
+    # Made-up landing times: many lines land at the same instant, some at an unknown one.
+    slot = F.pmod(F.xxhash64("line"), F.lit(7))
+    lines = lines.withColumn("landed_at", F.when(slot > 0, F.timestamp_seconds(slot * 1000))).orderBy("landed_at")
+    want = alerts.alerts(lines)
+    assert want.count() > 20
+    inbox, state = os.path.join(scratch, "inbox-alerts"), os.path.join(scratch, "state-alerts")
+    os.makedirs(inbox)
+    parts = _land_in_batches(lines, os.path.join(scratch, "landing-alerts"), "landed_at", 4)
+    for p in (parts[1], parts[0], parts[3], parts[2]):
+        os.rename(p, os.path.join(inbox, os.path.basename(p)))
+        incremental.run_alerts(spark, inbox + "/*", state, max_files=1)
+    assert _multiset_equal(incremental.threat_alerts(spark, state), want)
+    stored = spark.read.parquet(os.path.join(state, "alerts")).count()
+    # Lines that land again raise nothing.
+    lines.coalesce(1).write.parquet(os.path.join(inbox, "again"))
+    incremental.run_alerts(spark, inbox + "/*", state)
+    assert spark.read.parquet(os.path.join(state, "alerts")).count() == stored
+    assert _multiset_equal(incremental.threat_alerts(spark, state), want)
