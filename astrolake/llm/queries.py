@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from astrolake.llm import (bpe_automaton, decontaminate, language_id, license_sc
                            texts, token_files, topk_search, toxicity, whitening)
 from astrolake.session import new_work_dir
 
-#: Key of the surrogates when the caller names none; set SURROGATE_KEY to keep them secret.
-DEFAULT_KEY = "surrogates"
+#: Key of the surrogates when the caller names none: a new one in each process.
+OWN_KEY = secrets.token_hex(32)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,7 +23,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def surrogate_key() -> str:
-    return os.environ.get("SURROGATE_KEY", DEFAULT_KEY)
+    """The key that SURROGATE_KEY holds. Unless it is set, no later run gives the same surrogates."""
+    return os.environ.get("SURROGATE_KEY") or OWN_KEY
 
 
 def licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -32,20 +32,27 @@ TITLES = {"female": ("Mrs.", "Ms.", "Miss", "Frau", "Madame", "Mme", "Señora",
 #: Alphabets that a letter stays in, upper case; lower case follows.
 ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ÄÖÜÉÈÊÀÂÇÑÁÍÓÚ")
 
+#: First names of the lists, also in capitals.
+KNOWN = "|".join(form for names in FIRST_NAMES.values() for n in names for form in (n, n.upper()))
 #: Numbers run over spaces, but not into an address or another number that begins after one.
 APART = r"(?! (?:(?:\d{1,3}\.){3}\d|\d{3}-\d{2,3}-\d{4}))"
 ENTITIES = re.compile(
-    r"(?P<email>(?<![\w.+-])[\w.+%-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+)"
-    r"|(?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z]))"
+    r"(?P<email>(?<![\w.+-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}+(?![0-9A-Za-z]))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?:" + APART + r" ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d-])\d(?:" + APART + r"[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3})[ .-]\d{3,4}"
     r"(?:" + APART + r"[ .-]?\d{2,4}){1,3}(?!\w))"
-    r"|(?P<name>\b(?:" + "|".join(re.escape(t) for g in TITLES.values() for t in g) + r") [^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)")
+    r"|(?P<name>\b(?:" + "|".join(re.escape(t) for g in TITLES.values() for t in g) + r") [^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)"
+    r"|(?P<person>\b(?:" + KNOWN + r") [^\W\d_a-z][^\W\d_]+)")
 #: A text without any of these holds no entity.
-HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|(Mrs?\.|Ms\.|Miss|Mme|Sra?\.|Frau|Herr|Madame|Monsieur|Señora?) "
+HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|(Mrs?\.|Ms\.|Miss|Mme|Sra?\.|Frau|Herr|Madame|Monsieur|Señora?) |\b(" + KNOWN + ") "
+
+
+#: Characters that are permuted together; longer strings change part by part.
+PART = 128
 
 
 class Permuter:
@@ -88,6 +95,8 @@ class Permuter:
     def text(self, s: str, alphabet: str = "") -> str:
         """Another string with digits, letters, scripts and cases at the same places.
         ``alphabet`` replaces the usual one for every digit and letter."""
+        if len(s) > PART:
+            return "".join(self.text(s[i:i + PART], alphabet) for i in range(0, len(s), PART))
         value, size, places, shape = 0, 1, [], []
         for i, ch in enumerate(s):
             letters = alphabet if ch in alphabet else LETTERS.get(ch, "")
@@ -114,6 +123,12 @@ def check_digit(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def refill(form: str, characters: str) -> str:
+    """``form`` with other ``characters`` in the place of its digits and letters."""
+    new = iter(characters)
+    return "".join(next(new) if c.isalnum() else c for c in form)
+
+
 class Surrogates:
     """Replaces the entities of texts; equal keys give equal surrogates everywhere."""
 
@@ -122,7 +137,10 @@ class Surrogates:
         self.gender = {n: g for g, names in FIRST_NAMES.items() for n in names}
 
     def word(self, name: str) -> str:
-        """A name's replacement: from the same list, or as many letters of the same script."""
+        """A name's replacement: from the same list, or as many letters of the same script. A name in
+        capitals gets that of the usual spelling, in capitals."""
+        if len(name) > 1 and name.isupper():
+            return self.word(name.capitalize()).upper()
         own = self.gender.get(name)
         if own:
             names = FIRST_NAMES[own]
@@ -133,10 +151,14 @@ class Surrogates:
         return new
 
     def of(self, kind: str, s: str) -> str:
+        """The surrogate of an entity. Other ways to write one entity, such as the case of an address or
+        the spaces in a number, stay ways to write one surrogate."""
         if kind == "email":
-            local, _, host = s.rpartition("@")
+            plain = "".join(c.lower()[:1] for c in s)
+            local, _, host = plain.rpartition("@")
             name, dot, top = host.rpartition(".")
-            return f"{self.permute.text(local)}@{self.permute.text(name)}{dot}{top}"
+            new = f"{self.permute.text(local)}@{self.permute.text(name)}{dot}{top}"
+            return "".join(n.upper() if c.isupper() else n for n, c in zip(new, s))
         if kind == "ip":
             value = int.from_bytes(bytes(map(int, s.split("."))), "big")
             return ".".join(map(str, self.permute.number(value, 1 << 32, "ip").to_bytes(4, "big")))
@@ -144,25 +166,28 @@ class Surrogates:
             # Hex digits of the cases that the secret has.
             letters = "abcdef" * (s != s.upper()) + "ABCDEF" * (s != s.lower())
             return self.permute.text(s, "0123456789" + (letters or "abcdef"))
-        if kind == "card":
-            # A valid number stays valid, an invalid one stays as far from valid.
-            digits = re.sub(r"\D", "", s)
-            off = int(digits[-1]) - check_digit(digits[:-1])
-            body = self.permute.text(s[:-1])
-            return body + str((check_digit(re.sub(r"\D", "", body)) + off) % 10)
-        if kind == "phone" and s[0] == "+":
-            country = re.match(r"\+\d{1,3}", s)[0]
-            return country + self.permute.text(s[len(country):])
-        if kind == "name":
-            title, *names = s.split(" ")
-            return " ".join((title, *(self.word(n) for n in names)))
-        return self.permute.text(s)
+        if kind in ("name", "person"):
+            title, names = s.split(" ", 1) if kind == "name" else ("", s)
+            return " ".join((*[title][:len(title)], *(self.word(n) for n in names.split(" "))))
+        country = re.match(r"\+\d{1,3}", s)[0] if s[0] == "+" else ""
+        form = s[len(country):]
+        plain = "".join(filter(str.isalnum, form))
+        if kind != "card":
+            return country + refill(form, self.permute.text(plain))
+        # A valid number stays valid, an invalid one stays as far from valid.
+        body = self.permute.text(plain[:-1])
+        off = int(plain[-1]) - check_digit(plain[:-1])
+        return refill(form, body + str((check_digit(body) + off) % 10))
 
     def replace(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         """The text with surrogates, and (kind, start, end) of each entity in the old text."""
         found = [(m.lastgroup, m.start(), m.end()) for m in ENTITIES.finditer(text)]
         names = {n for kind, a, b in found if kind == "name" for n in text[a:b].split(" ")[1:]}
+        # Without a title, a word that also stands in lower case may be no name.
+        untitled = {n for kind, a, b in found if kind == "person" for n in text[a:b].split(" ")}
+        names.update(n for n in untitled if not re.search(rf"\b{n.lower()}\b", text))
         if names:
+            names |= {n.upper() for n in names}
             again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
             taken = [(a, b) for _, a, b in found]
             free = iter([*taken, (len(text) + 1,) * 2])
@@ -189,9 +214,10 @@ def replace_entities(docs: DataFrame, key: str, keep: tuple[str, ...] = ()) -> D
     end of each in the old text).
 
     Keeps ``doc_id`` and the columns named in ``keep``. A null text stays null and an empty one
-    empty, both without entities; repeated rows get the same surrogates.
+    empty, both without entities; repeated rows get the same surrogates. The new column takes the
+    place of a kept one of its name.
     """
-    chosen, columns = kept_columns(docs, keep)
+    chosen, columns = kept_columns(docs, tuple(c for c in keep if c != "entities"))
 
     def make():
         surrogates = Surrogates(key)

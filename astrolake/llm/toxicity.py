@@ -26,6 +26,8 @@ FOLDS = 5
 #: Evidence (G statistic) that a word must give about a category to be a feature; chance
 #: alone gives it to less than one of 2**18 words.
 LEAST_EVIDENCE = 25.0
+#: Features of a model: those with the most evidence.
+MOST_FEATURES = 512
 
 
 class Features:
@@ -79,7 +81,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 
 
 def telling_words(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """Buckets that say the most about a category: at most 512, strongest first."""
+    """Buckets that say the most about a category: at most ``MOST_FEATURES``, strongest first."""
     n, n1 = len(y), y.sum()
     size = Features.SIZE
     used, inside = np.zeros(size), np.zeros(size)
@@ -93,7 +95,7 @@ def telling_words(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
         for part, whole in ((k, used[at]), (total - k, n - used[at])):
             with np.errstate(divide="ignore", invalid="ignore"):
                 g += np.where(part > 0, 2 * part * np.log(part * n / (whole * total)), 0)
-    best = np.argsort(-g, kind="stable")[:512]
+    best = np.argsort(-g, kind="stable")[:MOST_FEATURES]
     return at[best[g[best] >= LEAST_EVIDENCE]]
 
 
@@ -116,24 +118,36 @@ class Chain:
     def probabilities(self, rows: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(rows), 0))
         for _, words, w in self.links:
-            out = np.column_stack((out, _sigmoid(np.column_stack((_matrix(rows, words), out)) @ w[:-1] + w[-1])))
+            out = np.column_stack((out, _apply_link(rows, out, words, w)))
         return out
 
 
+def _fit_link(rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that one category's model uses, and its weights."""
+    if not len(y):
+        return np.empty(0, np.int64), np.array([0.0] * earlier.shape[1] + [-30.0])
+    words = telling_words(rows, y) if 0 < y.sum() < len(y) else np.empty(0, np.int64)
+    return words, fit_linear(np.column_stack((_matrix(rows, words), earlier)), y)
+
+
+def _apply_link(rows: list[np.ndarray], earlier: np.ndarray, words: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return _sigmoid(np.column_stack((_matrix(rows, words), earlier)) @ w[:-1] + w[-1])
+
+
 def fit_chain(rows: list[np.ndarray], labels: dict[str, np.ndarray]) -> Chain:
-    """One link per category. A category without both kinds of rows gets its constant rate."""
+    """One link per category. A category without both kinds of rows gets its constant rate, and
+    without any rows a probability of nearly 0."""
     links, earlier = [], np.zeros((len(rows), 0))
     fold = np.arange(len(rows)) % FOLDS
     for name, y in labels.items():
-        words = telling_words(rows, y) if 0 < y.sum() < len(y) else np.empty(0, np.int64)
-        x = np.column_stack((_matrix(rows, words), earlier))
-        links.append((name, words, fit_linear(x, y)))
+        links.append((name, *_fit_link(rows, earlier, y)))
         held = np.zeros(len(rows))
         for f in range(FOLDS):
-            own = fold == f
-            if own.any() and not own.all():
-                w = fit_linear(x[~own], y[~own])
-                held[own] = _sigmoid(x[own] @ w[:-1] + w[-1])
+            # Words are chosen anew without the fold, whose labels must not show in its predictions.
+            own, rest = np.flatnonzero(fold == f), np.flatnonzero(fold != f)
+            if len(own) and len(rest):
+                link = _fit_link([rows[i] for i in rest], earlier[rest], y[rest])
+                held[own] = _apply_link([rows[i] for i in own], earlier[own], *link)
         earlier = np.column_stack((earlier, held))
     return Chain(links)
 
