@@ -33,12 +33,19 @@ def first_alerts(candidates: DataFrame) -> DataFrame:
             .select(*KEY, "first.*"))
 
 
+def _worked_out(rows: DataFrame) -> DataFrame:
+    """``rows`` behind a one-element generator, so that later steps use their values and don't repeat
+    the expressions behind them, which would grow beyond what Spark compiles."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def alerts(lines: DataFrame) -> DataFrame:
     """One alert for each approach that landed ``lines`` report with a high threat."""
     landed = ("first_landed_at",)
     rows = neo.approaches(neo.parse_objects(neo.bronze_records(lines, keep_parsed=True)), keep=landed)
-    scored = neo.gold(neo.silver(rows, keep=landed), keep=landed).withColumnRenamed("first_landed_at", "alerted_at")
-    return first_alerts(scored.where(threat_band("threat_score") == "high").select(*COLUMNS))
+    silver = _worked_out(neo.silver(_worked_out(rows), keep=landed))
+    scored = neo.gold(silver, keep=landed).withColumnRenamed("first_landed_at", "alerted_at").select(*COLUMNS)
+    return first_alerts(_worked_out(scored).where(threat_band("threat_score") == "high"))
 
 
 def not_yet_raised(new: DataFrame, raised: DataFrame) -> DataFrame:
