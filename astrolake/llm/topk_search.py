@@ -102,8 +102,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: int = 256)
     nq, nv = (df.agg(sizes.alias("s")).first().s for df in (queries, vectors))
     shards = -(-nv.n * max(1, nv.width) // SHARD_COMPONENTS)
     blocks = _blocks(queries, -(-nq.n * max(1, nq.width) // QUERY_COMPONENTS), "block")
+    # Spark's size estimate leaves out that each block is repeated for every shard, so without the
+    # hint it may broadcast all the copies.
     met = (blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(1, shards) - 1))))
-           .join(_blocks(vectors, shards, "shard"), "shard").select("block_rows", "shard_rows"))
+           .join(_blocks(vectors, shards, "shard").hint("merge"), "shard").select("block_rows", "shard_rows"))
 
     def search(batches):
         for batch in batches:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from astrolake.operators import neo
 from astrolake.sources.layers import read_layer, write_layer
 
@@ -40,3 +42,10 @@ def test_top_k_per_month_limits_before_the_shuffle(spark, data_dir):
     df = jobs.closest_approaches_monthly(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_vector_search_never_broadcasts_repeated_query_blocks(spark):
+    from astrolake.llm import topk_search
+
+    vectors = spark.range(20).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
+    assert "Broadcast" not in _plan(topk_search.top_k(vectors.where("id % 5 = 0"), vectors))
