@@ -8,6 +8,10 @@ pool colours in the 27 cubes around its own cube. A match is exact when its dist
 within the cube side. Colours without one compare whole cubes first, from large to small:
 only pool cubes that may hold a nearer colour than the nearest one known are opened. Cells
 then take their colour's tile by an equi-join. No Python runs in the join.
+
+Spark cannot foresee how many pixels a stored image holds or how many cubes a colour probes,
+so its size estimates are far too low here. The joins therefore ask for a merge join: else
+Spark might broadcast a side with every pixel or probe.
 """
 
 from __future__ import annotations
@@ -190,7 +194,7 @@ def nearest_colours(colours: DataFrame, tiles: DataFrame) -> DataFrame:
         best = materialize(_probe(pending, pool, side))
         exact = best.where(F.col("d2") <= F.lit(side ** 2))
         found = exact if found is None else found.unionByName(exact)
-        pending = pending.join(exact.select("rgb"), "rgb", "left_anti")
+        pending = pending.join(exact.select("rgb").hint("merge"), "rgb", "left_anti")
     final = found.unionByName(_search_far(materialize(pending), pool))
     return final.select(
         "rgb", "d2",
@@ -230,10 +234,10 @@ def _search_far(pending: DataFrame, pool: DataFrame) -> DataFrame:
         pools = (pool.groupBy(corner("prgb", parent).alias("p_parent"), corner("prgb", side).alias("p"))
                  .agg(F.min("prgb").alias("known"), F.min("tie").alias("tie")))
         if pairs is None:
-            pairs = targets.join(pools, F.col("t_parent") == F.col("p_parent"))
+            pairs = targets.join(pools.hint("merge"), F.col("t_parent") == F.col("p_parent"))
         else:
             pairs = (pairs.select(F.col("t").alias("t_parent"), F.col("p").alias("p_parent"))
-                     .join(targets, "t_parent").join(pools, "p_parent"))
+                     .join(targets.hint("merge"), "t_parent").join(pools.hint("merge"), "p_parent"))
 
         def gap(shift: int) -> Column:
             apart = F.abs(_channel(F.col("t"), shift) - _channel(F.col("p"), shift))
@@ -260,14 +264,16 @@ def _probe(pending: DataFrame, pool: DataFrame, side: int) -> DataFrame:
         return F.filter(F.transform(offsets, lambda o: own + o),
                         lambda c: (c >= 0) & (c < cubes_per_axis))
 
-    probes = (pending
+    # Colours take little room, so they may lie in one partition, but each becomes 27 probes.
+    parts = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = (pending.repartition(parts, "rgb")
               .select("rgb", F.explode(around(16)).alias("cr"))
               .select("*", F.explode(around(8)).alias("cg"))
               .select("*", F.explode(around(0)).alias("cb")))
     keyed = pool.select("prgb", "tie", _cube(F.col("prgb"), side, 16).alias("pr"),
                         _cube(F.col("prgb"), side, 8).alias("pg"),
                         _cube(F.col("prgb"), side, 0).alias("pb"))
-    pairs = probes.join(keyed, (F.col("cr") == F.col("pr")) & (F.col("cg") == F.col("pg"))
+    pairs = probes.join(keyed.hint("merge"), (F.col("cr") == F.col("pr")) & (F.col("cg") == F.col("pg"))
                         & (F.col("cb") == F.col("pb")))
     return _closest(pairs, _squares(lambda shift: _channel(F.col("rgb"), shift) - _channel(F.col("prgb"), shift)))
 
@@ -276,7 +282,7 @@ def nearest_tile_per_pixel(requests: DataFrame, tiles: DataFrame) -> DataFrame:
     """Every pixel of every valid target at native size with its nearest tile."""
     pixels = materialize(target_pixels(requests))
     best = nearest_colours(pixels, tiles)
-    return pixels.join(best, "rgb").select("request_id", "idx", "source", "id", "d2")
+    return pixels.join(best.hint("merge"), "rgb").select("request_id", "idx", "source", "id", "d2")
 
 
 def mosaic_tiles(requests: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -286,8 +292,8 @@ def mosaic_tiles(requests: DataFrame, tiles: DataFrame) -> DataFrame:
     cells = materialize(grid_cells(requests))
     # Colours take their tile's columns first, so a tile that wins most cells is joined once
     # for each colour and not for each cell.
-    best = nearest_colours(cells, tiles).join(tiles, ["source", "id"])
-    return cells.join(best, "rgb").select(
+    best = nearest_colours(cells, tiles).join(tiles.hint("merge"), ["source", "id"])
+    return cells.join(best.hint("merge"), "rgb").select(
         "request_id", "idx", "source", "id", "date", "s3_path", "image_url", "average_color",
         "classification", "grid_size")
 

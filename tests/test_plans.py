@@ -49,3 +49,11 @@ def test_vector_search_never_broadcasts_repeated_query_blocks(spark):
 
     vectors = spark.range(20).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
     assert "Broadcast" not in _plan(topk_search.top_k(vectors.where("id % 5 = 0"), vectors))
+
+
+def test_colour_probes_are_never_broadcast(spark):
+    from astrolake.operators.mosaic import _probe
+
+    colours = spark.range(9).select(F.col("id").cast("int").alias("rgb"))
+    pool = spark.range(9).select(F.col("id").cast("int").alias("prgb"), F.col("id").alias("tie"))
+    assert "Broadcast" not in _plan(_probe(colours, pool, 16))
