@@ -86,13 +86,17 @@ def json_scalar_text(v: Column, path: str) -> Column:
         F.try_variant_get(v, path, "string"))
 
 
-def object_reason(text: Column | str, id_path: str = "$.id") -> Column:
-    """Why a landed line cannot enter bronze: ``empty``, ``malformed``, ``no_id`` or NULL."""
+def object_reason(text: Column | str, id_path: str = "$.id", parsed: Column | None = None) -> Column:
+    """Why a landed line cannot enter bronze: ``empty``, ``malformed``, ``no_id`` or NULL.
+
+    Pass the text's VARIANT from :func:`parse_once` as ``parsed`` for large tables; otherwise
+    each case parses the text anew.
+    """
     t = _col(text)
-    obj = json_object(t)
-    ident = json_text(obj, id_path)
+    v = strict_json(t) if parsed is None else parsed
+    ident = json_text(v, id_path)
     return (
         F.when(t.isNull() | (F.btrim(t, F.lit(JSON_SPACE + "\f\u000b")) == ""), F.lit("empty"))
-        .when(obj.isNull(), F.lit("malformed"))
+        .when(~is_object_text(t, v), F.lit("malformed"))
         .when(ident.isNull() | (ident == ""), F.lit("no_id"))
     )

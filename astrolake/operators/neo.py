@@ -48,8 +48,8 @@ def in_date_range(date_text: Column, start: str | None, end: str | None) -> Colu
 def quarantine(lines: DataFrame) -> DataFrame:
     """Landed lines that cannot enter bronze, repeats kept, with ``reason``
     (``empty``, ``malformed`` or ``no_id``)."""
-    return (lines.select("feed_date", "line", "landed_at",
-                         object_reason("line").alias("reason"))
+    parsed = parse_once(lines.select("feed_date", "line", "landed_at"), "line", "_v")
+    return (parsed.select("feed_date", "line", "landed_at", object_reason("line", parsed=F.col("_v")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

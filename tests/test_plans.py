@@ -44,6 +44,13 @@ def test_top_k_per_month_limits_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_a_quarantined_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([], "feed_date string, line string, landed_at timestamp")
+    once = neo.quarantine(lines.repartition(2))
+    plan = once._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") == 1
+
+
 def test_vector_search_never_broadcasts_repeated_query_blocks(spark):
     from astrolake.llm import topk_search
 
