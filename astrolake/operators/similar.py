@@ -46,10 +46,11 @@ def nearest_hashes(wanted: DataFrame, hashes: DataFrame, within: int, parts: int
     """For each ``bits`` of ``wanted``, the nearest other row of ``hashes`` (``bits``, ``first``) at most
     ``within`` bits away, as ``near``: ``distance``, ``first`` (the smallest of equally near ones), ``bits``."""
     plan = part_plan(within, parts)
+    # Spark takes the look-ups for as few as the hashes; the merge join keeps it from holding them whole.
     left = wanted.select("bits", F.explode(meeting_points(F.col("bits"), plan, True)).alias("point"))
     right = hashes.select(F.col("bits").alias("other"), "first", F.explode(meeting_points(F.col("bits"), plan, False)).alias("point"))
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("other")))
-    return (left.join(right, "point").where((F.col("bits") != F.col("other")) & (distance <= within))
+    return (left.join(right.hint("merge"), "point").where((F.col("bits") != F.col("other")) & (distance <= within))
             .groupBy("bits").agg(F.min(F.struct(distance.alias("distance"), "first", F.col("other").alias("bits"))).alias("near")))
 
 

@@ -64,3 +64,10 @@ def test_colour_probes_are_never_broadcast(spark):
     colours = spark.range(9).select(F.col("id").cast("int").alias("rgb"))
     pool = spark.range(9).select(F.col("id").cast("int").alias("prgb"), F.col("id").alias("tie"))
     assert "Broadcast" not in _plan(_probe(colours, pool, 16))
+
+
+def test_hash_look_ups_are_never_broadcast(spark):
+    from astrolake.operators.similar import nearest_hashes
+
+    hashes = spark.range(9).select(F.col("id").alias("bits"), F.col("id").cast("string").alias("first"))
+    assert "Broadcast" not in _plan(nearest_hashes(hashes, hashes, 10, 4))
