@@ -9,17 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolake.session import path_exists
+
 ARCHIVE_SCHEMA = ("request_id bigint, requested_at timestamp, http_status int, body string, "
                   "start_date string, end_date string")
 
 
 def write_archive(responses: DataFrame, path: str) -> None:
-    """Store responses unchanged, partitioned by requested range, replacing those ranges."""
-    (responses.select("request_id", "requested_at", "http_status", "body", "start_date",
-                      "end_date")
-     .hint("rebalance", "start_date", "end_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("start_date", "end_date").parquet(path))
+    """Store responses unchanged, partitioned by requested range, replacing those ranges.
+
+    Each range gets a file of its own, which takes longer than writing its rows, so ranges are
+    dealt in date order over all shuffle partitions, however small they are.
+    """
+    spark = responses.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = (responses.select("request_id", "requested_at", "http_status", "body", "start_date",
+                            "end_date")
+           .repartitionByRange(parts, "start_date", "end_date", F.xxhash64("request_id")).write)
+    if path_exists(spark, path):
+        out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy("start_date", "end_date").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

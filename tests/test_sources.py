@@ -187,3 +187,14 @@ def test_bronze_lines_in_both_layouts(spark, scratch):
     assert sorted((r.feed_date, r.line) for r in again.collect()) == sorted(
         (r.feed_date, r.line) for r in old.collect())
     assert again.where("source_file is null or landed_at is null").count() == 0
+
+
+def test_small_ranges_are_archived_by_several_tasks(spark, scratch):
+    days = spark.range(60).select(
+        F.col("id").alias("request_id"), F.current_timestamp().alias("requested_at"), F.lit(200).alias("http_status"),
+        F.lit("[]").alias("body"), F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("start_date"))
+    path = os.path.join(scratch, "archive-small-ranges")
+    archive.write_archive(days.withColumn("end_date", F.col("start_date")), path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
+    assert len(files) == 60 and len({name[:10] for name in files}) > 1
+    assert archive.read_archive(spark, path).count() == 60
