@@ -105,8 +105,7 @@ def run_neo(spark: SparkSession, landed: str, root: str, max_files: int | None =
         if not dates:
             return
         lines = _read_store(spark, f.lines, NEO_LINE_SCHEMA, "feed_date", dates)
-        silver = materialize(neo.silver(neo.approaches(neo.parse_objects(
-            neo.bronze_records(lines)))))
+        silver = materialize(neo.silver_from_lines(lines))
         write_layer(silver, f.silver, "date")
         write_layer(neo.gold(silver), f.gold, "date")
 

@@ -99,3 +99,19 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, data_dir, scratch):
     incremental.run_alerts(spark, inbox + "/*", state)
     assert spark.read.parquet(os.path.join(state, "alerts")).count() == stored
     assert _multiset_equal(incremental.threat_alerts(spark, state), want)
+
+
+def test_neo_stream_parses_each_line_once_per_output(spark, scratch, monkeypatch):
+    # Made-up object with one close approach.
+    line = ('{"id": "7", "name": "Made up", "close_approach_data": [{"close_approach_date": "2024-01-02", '
+            '"relative_velocity": {"kilometers_per_hour": "10"}, "miss_distance": {"kilometers": "20"}}]}')
+    landing = os.path.join(scratch, "landing-parse-once")
+    spark.createDataFrame([("2024-01-02", line)], "feed_date string, line string").withColumn(
+        "landed_at", F.lit("2024-01-03").cast("timestamp")).write.parquet(landing)
+    parse, parsed = neo.parse_once, []
+    monkeypatch.setattr(neo, "parse_once", lambda *args: parsed.append(args[1]) or parse(*args))
+    state = os.path.join(scratch, "state-parse-once")
+    incremental.run_neo(spark, landing, state)
+    assert [(r.asteroid_id, r.velocity_kph) for r in incremental.neo_gold(spark, state).collect()] == [("7", 10.0)]
+    # One parse for the quarantine and one for silver.
+    assert parsed == ["line", "line"]
