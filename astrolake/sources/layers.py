@@ -9,6 +9,8 @@ placeholders, so they are invisible to every job.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -34,10 +36,12 @@ def _with_placeholders(df: DataFrame, path: str, date_col: str, start: str | Non
     if start is None or end is None or not path_exists(spark, path):
         return rows
     date_type = dict(df.dtypes)[date_col]
+    # Dates in the range begin as both its ends do, so a short rerun lists few of the date folders.
+    begin = commonprefix([str(start), str(end)])
     try:
-        existing = spark.read.parquet(path)
+        existing = spark.read.option("basePath", path).parquet(f"{path}/{date_col}={begin}*")
     except AnalysisException:
-        return rows  # the layer was written without rows: nothing stored to clear
+        return rows  # no folder of such a date: nothing stored to clear
     stored = (existing.select(F.col(date_col).cast(date_type).alias(date_col))
               .where(_in_range(F.col(date_col), start, end)).distinct())
     emptied = stored.join(df.select(date_col).distinct(), date_col, "left_anti")

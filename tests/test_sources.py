@@ -102,6 +102,19 @@ def test_layer_rerun_and_clearing(spark, scratch):
     assert sorted(r.v for r in read_layer(spark, path).collect()) == [1]
 
 
+def test_clearing_dates_leaves_files_of_other_months_unread(spark, scratch):
+    path = os.path.join(scratch, "months")
+    df = spark.sql("SELECT 1 AS v, DATE'2024-02-01' AS date UNION ALL SELECT 2, DATE'2024-02-02'")
+    write_layer(df, path)
+    other = os.path.join(path, "date=2024-01-01")
+    os.mkdir(other)
+    with open(os.path.join(other, "part-0.parquet"), "wb") as f:
+        f.write(b"broken on purpose for this test")
+    write_layer(df.where("v = 1"), path, "date", "2024-02-01", "2024-02-02")
+    kept = spark.read.option("basePath", path).parquet(f"{path}/date=2024-02-*").where("not _placeholder")
+    assert [r.v for r in kept.collect()] == [1]
+
+
 def test_catalog_registration(spark, scratch):
     path = os.path.join(scratch, "cat")
     df = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, d string")
