@@ -53,8 +53,11 @@ def flatten(pages: DataFrame) -> DataFrame:
 
 def silver(pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """Flattened photos left-joined to every manifest row with the same id, ignoring the
-    date (so an id stored under two dates gives two rows)."""
-    meta = manifest.select(F.col("id").alias("_mid"), "s3_path")
+    date (so an id stored under two dates gives two rows).
+
+    Paths compress well, so Spark takes the manifest for a small table from its file size and
+    might broadcast every path; hence the merge join."""
+    meta = manifest.select(F.col("id").alias("_mid"), "s3_path").hint("merge")
     return (flatten(pages)
             .join(meta, F.col("photo_id") == F.col("_mid"), "left")
             .select(*SILVER_COLUMNS))

@@ -71,3 +71,14 @@ def test_hash_look_ups_are_never_broadcast(spark):
 
     hashes = spark.range(9).select(F.col("id").alias("bits"), F.col("id").cast("string").alias("first"))
     assert "Broadcast" not in _plan(nearest_hashes(hashes, hashes, 10, 4))
+
+
+def test_photo_manifests_are_never_broadcast(spark):
+    from astrolake.operators import mars
+
+    pages = spark.createDataFrame([], "response_id long, landed_at timestamp, earth_date string, "
+                                  "photos array<struct<id: bigint, sol: bigint, "
+                                  "camera: struct<id: bigint, full_name: string>, img_src: string, "
+                                  "rover: struct<name: string, status: string>>>")
+    manifest = spark.range(9).select("id", F.lit("path").alias("s3_path"))
+    assert "Broadcast" not in _plan(mars.silver(pages, manifest))
