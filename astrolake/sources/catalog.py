@@ -7,9 +7,17 @@ the date partitions are registered so queries on the table prune by date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from astrolake.sources.layers import list_folders_together
+
+# Tables registered at the same time: each mostly waits for listings and the catalog.
+TABLES_AT_ONCE = 4
+
 
 def register_table(spark: SparkSession, path: str, name: str) -> None:
     """Register the Parquet dataset at ``path`` as external table ``name`` with a merged,
@@ -34,17 +42,22 @@ def register_layers(spark: SparkSession, layers: dict[str, str], database: str)
     with its location, column count and number of registered partitions. A layer that
     holds no rows yet has no schema to infer and is left out."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    summary = []
-    for name, path in sorted(layers.items()):
-        full = f"{database}.{name}"
+    list_folders_together(spark)
+
+    def register(name: str) -> tuple | None:
+        path, full = layers[name], f"{database}.{name}"
         try:
             spark.read.parquet(path).schema
         except AnalysisException:
-            continue
+            return None
         register_table(spark, path, full)
         columns = len(spark.table(full).columns)
         parts = spark.sql(f"SHOW PARTITIONS {full}").count() if _partitioned(spark, full) else 0
-        summary.append((database, name, path, columns, parts))
+        return database, name, path, columns, parts
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(register), name) for name in sorted(layers)]
+    summary = [row for run in running if (row := run.result()) is not None]
     return spark.createDataFrame(
         summary, "database string, table string, location string, columns int, partitions long")
 

@@ -20,6 +20,14 @@ from astrolake.session import path_exists
 PLACEHOLDER = "_placeholder"
 
 
+def list_folders_together(spark: SparkSession) -> None:
+    """Let one task list many date folders. Spark otherwise starts a task for each, which for
+    thousands of dates takes much longer than the listing itself."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = min(int(spark.conf.get(setting)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set(setting, str(tasks))
+
+
 def _in_range(c, start: str | None, end: str | None):
     cond = F.lit(True)
     if start is not None:
@@ -38,6 +46,7 @@ def _with_placeholders(df: DataFrame, path: str, date_col: str, start: str | Non
     date_type = dict(df.dtypes)[date_col]
     # Dates in the range begin as both its ends do, so a short rerun lists few of the date folders.
     begin = commonprefix([str(start), str(end)])
+    list_folders_together(spark)
     try:
         existing = spark.read.option("basePath", path).parquet(f"{path}/{date_col}={begin}*")
     except AnalysisException:
@@ -88,6 +97,7 @@ def write_layer(df: DataFrame, path: str, date_col: str = "date", start: str | N
 def read_layer(spark: SparkSession, path: str, date_col: str = "date",
                start: str | None = None, end: str | None = None) -> DataFrame:
     """Read a layer, optionally for an inclusive date range (pruned to those partitions)."""
+    list_folders_together(spark)
     try:
         df = spark.read.parquet(path)
     except AnalysisException:

@@ -115,6 +115,21 @@ def test_clearing_dates_leaves_files_of_other_months_unread(spark, scratch):
     assert [r.v for r in kept.collect()] == [1]
 
 
+def test_many_date_folders_are_listed_by_few_tasks(spark, scratch):
+    path = os.path.join(scratch, "many-dates")
+    write_layer(spark.range(60).select("id", F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date")), path)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    for look in (lambda: read_layer(spark, path), lambda: register_layers(spark, {"many": path}, "astrolake_test")):
+        spark.conf.unset(setting)
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        look()
+        status = spark.sparkContext.statusTracker()
+        stages = [status.getStageInfo(s) for job in set(status.getJobIdsForGroup()) - before for s in status.getJobInfo(job).stageIds]
+        assert stages and max(s.numTasks for s in stages if s) <= 8
+    assert read_layer(spark, path).count() == 60
+    assert spark.table("astrolake_test.many").where("date > '2024-01-31'").count() == 29
+
+
 def test_catalog_registration(spark, scratch):
     path = os.path.join(scratch, "cat")
     df = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, d string")
